@@ -12,8 +12,9 @@ from __future__ import annotations
 import html
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SCRIPT_OR_STYLE = r"(?is)<(script|style)\b[^>]*>.*?</\1\s*>"
 TAG = r"<[^>]*>"
@@ -22,7 +23,7 @@ WHITE_SPACE = r"(?U)\s+"
 TERM = r"[\p{L}\p{N}]+"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def unescape_references(s: pd.Series) -> pd.Series:
     """Decode named (``&amp;``) and numeric (``&#8217;``) character references."""
     return s.map(lambda t: html.unescape(t) if isinstance(t, str) and "&" in t else t)
@@ -46,23 +47,3 @@ def html_to_text(c: Column) -> Column:
 def terms(c: Column) -> Column:
     """Lower-cased terms of a text, in order."""
     return F.transform(F.regexp_extract_all(c, F.lit(TERM), 0), lambda t: F.lower(t))
-
-
-def with_term_counts(df: DataFrame, text: str, out: str = "term_counts") -> DataFrame:
-    """Add ``out``: the distinct terms of column ``text`` with their counts.
-
-    The term array is sorted and run lengths are read off the positions where
-    a new term starts, all inside the row: no explode and no shuffle. Each
-    intermediate array is its own column so the lambdas only read columns.
-    """
-    s1 = df.withColumn("_terms", F.array_sort(terms(F.col(text))))
-    t = F.col("_terms")
-    n = F.size(t)
-    s2 = s1.withColumn("_starts", F.filter(
-        F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
-        lambda i: (i < n) & ((i == 0) | (F.try_element_at(t, i + 1) != F.try_element_at(t, i)))))
-    st = F.col("_starts")
-    counts = F.transform(st, lambda p, j: F.struct(
-        F.element_at(t, p + 1).alias("term"),
-        (F.coalesce(F.try_element_at(st, j + 2), n) - p).cast("bigint").alias("cnt")))
-    return s2.withColumn(out, counts).drop("_terms", "_starts")

@@ -10,8 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeledger.functions.text import collapse_space, html_to_text, strip_markup, unescape_references, \
-    with_term_counts
+from lakeledger.functions.text import collapse_space, html_to_text, terms
 
 CHUNK_WORDS = 200
 TOP_K = 10
@@ -71,18 +70,27 @@ def filing_chunks(clean: DataFrame, words_per_chunk: int = CHUNK_WORDS) -> DataF
         "array<struct<chunk_index:int,chunk_text:string,n_words:int>>"))))
 
 
+def chunk_terms(chunks: DataFrame) -> DataFrame:
+    """Term counts of every chunk: (accession_no, chunk_index, term, cnt).
+
+    All occurrences of a chunk's terms come from one input row, so the map-side
+    partial aggregation collapses them before the shuffle.
+    """
+    return (chunks.select("accession_no", "chunk_index", F.explode(terms(F.col("chunk_text"))).alias("term"))
+            .groupBy("accession_no", "chunk_index", "term").agg(F.count("*").alias("cnt")))
+
+
 def chunk_vectors(chunks: DataFrame) -> DataFrame:
-    """Term-count vector and Euclidean norm of every chunk (term counts taken in-row)."""
-    v = with_term_counts(chunks.select("accession_no", "chunk_index", "chunk_text"), "chunk_text", "tc")
-    return v.select("accession_no", "chunk_index", "tc",
-                    F.sqrt(F.aggregate("tc", F.lit(0).cast("bigint"), lambda a, x: a + x["cnt"] * x["cnt"]))
-                    .alias("norm"))
+    """Chunk term counts with each chunk's Euclidean norm attached."""
+    ct = chunk_terms(chunks)
+    norms = ct.groupBy("accession_no", "chunk_index").agg(
+        F.sqrt(F.sum(F.col("cnt") * F.col("cnt"))).alias("norm"))
+    return ct.join(norms, ["accession_no", "chunk_index"])
 
 
 def filing_term_stats(chunks: DataFrame) -> DataFrame:
     """Occurrences, chunks and filings per term (case-insensitive)."""
-    v = chunk_vectors(chunks).select("accession_no", F.inline("tc"))
-    return (v.groupBy("term")
+    return (chunk_terms(chunks).groupBy("term")
             .agg(F.sum("cnt").alias("total_count"), F.count("*").alias("n_chunks"),
                  F.count_distinct("accession_no").alias("n_filings")))
 
@@ -91,8 +99,7 @@ def query_vectors(queries: DataFrame) -> DataFrame:
     """Term vectors of a batch of ``(query_id, query_text)`` questions."""
     v = chunk_vectors(queries.select(F.col("query_id").alias("accession_no"), F.lit(0).alias("chunk_index"),
                                      F.col("query_text").alias("chunk_text")))
-    return v.select(F.col("accession_no").alias("query_id"), F.inline("tc"), F.col("norm").alias("qnorm")) \
-        .where(F.col("qnorm") > 0)
+    return v.select(F.col("accession_no").alias("query_id"), "term", "cnt", F.col("norm").alias("qnorm"))
 
 
 def _rank_top(scored: DataFrame, k: int) -> DataFrame:
@@ -120,25 +127,27 @@ def filing_retrieval_topk(chunks: DataFrame, queries: DataFrame, k: int = TOP_K)
     index; partial dot products are summed per query and chunk, and
     ``row_number() <= k`` lets Spark keep a per-partition top-k before ranking.
     """
-    cv = chunk_vectors(chunks).select("accession_no", "chunk_index", "norm", F.inline("tc"))
+    cv = chunk_vectors(chunks)
     return _rank_top(_scores(cv, query_vectors(queries)), k)
 
 
 def approx_filing_retrieval(chunks: DataFrame, queries: DataFrame, k: int = TOP_K,
-                            max_chunk_share: float = 0.05) -> DataFrame:
+                            max_chunk_share: float = 0.05, min_pruned_chunks: int = 1000) -> DataFrame:
     """Top-``k`` retrieval that only considers chunks sharing a selective query term.
 
-    Terms held by more than ``max_chunk_share`` of all chunks (the frequent,
-    low-information ones) do not nominate candidates, which removes most of
-    the query-chunk pairs; candidates are then scored exactly over all their
-    terms. A query whose terms are all frequent uses all its terms.
+    Terms held by more than ``max_chunk_share`` of all chunks and by more than
+    ``min_pruned_chunks`` chunks (the frequent, low-information ones) do not
+    nominate candidates, which removes most of the query-chunk pairs on large
+    filing sets; candidates are then scored exactly over all their terms. A
+    query whose terms are all frequent uses all its terms. On small sets no
+    term is pruned and the answer is exact.
     """
-    cv = chunk_vectors(chunks).select("accession_no", "chunk_index", "norm", F.inline("tc"))
+    cv = chunk_vectors(chunks)
     qv = query_vectors(queries)
     n_chunks = chunks.count()
     df = cv.groupBy("term").agg(F.count("*").alias("_df"))
     q_df = qv.join(df, "term", "left").withColumn("_df", F.coalesce("_df", F.lit(0)))
-    selective = q_df.where(F.col("_df") <= F.lit(max(1.0, max_chunk_share * n_chunks)))
+    selective = q_df.where(F.col("_df") <= F.lit(max(float(min_pruned_chunks), max_chunk_share * n_chunks)))
     fallback = q_df.join(selective.select("query_id").distinct(), "query_id", "left_anti")
     nominating = selective.unionByName(fallback).select("query_id", "term")
     candidates = (cv.select("accession_no", "chunk_index", "term")
@@ -154,7 +163,6 @@ def hashed_embeddings(chunks: DataFrame, dims: int = 256) -> DataFrame:
     """Embed chunks with feature hashing of their terms, L2-normalized (JVM-side)."""
     from pyspark.ml.feature import HashingTF, Normalizer
     from pyspark.ml.functions import vector_to_array
-    from lakeledger.functions.text import terms
     t = chunks.select("accession_no", "chunk_index", terms(F.col("chunk_text")).alias("_terms"))
     tf = HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=dims).transform(t)
     norm = Normalizer(inputCol="_tf", outputCol="_v", p=2.0).transform(tf)
