@@ -502,3 +502,54 @@ def filing_financial_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def filing_refetch_changes(spark: SparkSession, folder: str) -> DataFrame:
     return filings.filing_refetch_changes(_tables(spark, folder).sec_filings)
+
+
+# Streams ------------------------------------------------------------------------------
+
+def _landing_glob(folder: str) -> str:
+    """The responses table as a stream source: a glob matching only its file or folder."""
+    return f"{folder.rstrip('/')}/api_responses.parque[t]"
+
+
+def _stream_root(spark: SparkSession) -> str:
+    return TableStore(spark).root
+
+
+def stream_ingest_responses(spark: SparkSession, folder: str, run_id: str = DEFAULT_RUN_ID,
+                            loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Stream the landed responses into the four raw tables; returns the final stock_prices_raw."""
+    from lakeledger.plans.ingest import default_loaded_at
+    from lakeledger.streaming import responses as S
+    t = _tables(spark, folder)
+    store = TableStore(spark)
+    loaded_at = loaded_at or default_loaded_at(t.api_responses)
+    S.drain(S.ingest_stream(spark, _landing_glob(folder), t, store, f"{store.root}/_checkpoint",
+                            run_id, loaded_at))
+    final = S.stream_table(spark, store, "stock_prices_raw")
+    return final if final is not None else t.stock_prices_raw
+
+
+def stream_latest_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landed responses into the per-ticker latest-close table and return it."""
+    from lakeledger.streaming import responses as S
+    t = _tables(spark, folder)
+    store = TableStore(spark)
+    S.drain(S.latest_close_stream(spark, _landing_glob(folder), t.api_requests, store,
+                                  f"{store.root}/_checkpoint"))
+    state = store.current("latest_close")
+    return state if state is not None else spark.createDataFrame(
+        [], "ticker string, last_trade_date date, last_close double, seq bigint")
+
+
+def stream_response_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream hourly response counts per endpoint; returns finished windows plus, once drained,
+    the windows the watermark still holds open."""
+    from lakeledger.streaming import responses as S
+    t = _tables(spark, folder)
+    root = _stream_root(spark)
+    landing = _landing_glob(folder)
+    S.drain(S.response_counts_stream(spark, landing, t.api_requests, f"{root}/windows", f"{root}/_checkpoint"))
+    finished = spark.read.parquet(f"{root}/windows")
+    still_open = S.open_window_counts(spark, landing, t.api_requests).join(
+        finished.select("endpoint", "window_start"), ["endpoint", "window_start"], "left_anti")
+    return finished.unionByName(still_open)

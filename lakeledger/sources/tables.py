@@ -34,7 +34,7 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.folder, name)
+        return self.get(name)
 
     def get(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
