@@ -44,8 +44,13 @@ def counted_responses(api_responses: DataFrame) -> DataFrame:
     (same seq and source file) and picking the winner then both run on that
     partitioning, and the join to the requests reuses it, so the bodies cross
     the network a single time.
+
+    The partition count is given explicitly (the session's shuffle
+    partitions): parsing costs far more CPU per byte than the shuffle, so
+    adaptive execution must not merge these partitions by size into a few
+    long parse tasks.
     """
-    by_seq = api_responses.repartition("seq")
+    by_seq = api_responses.repartition(parse_partitions(api_responses.sparkSession), "seq")
     attempts = (by_seq.groupBy("seq", "source_file")
                 .agg(F.max_by(F.struct("http_status", "body", "received_at"), "received_at").alias("r")))
     return (attempts.groupBy("seq")
@@ -54,13 +59,25 @@ def counted_responses(api_responses: DataFrame) -> DataFrame:
             .select("seq", "attempts", "r.http_status", "r.body", "r.received_at"))
 
 
+def parse_partitions(spark) -> int:
+    """Partitions for the response parse: the session's shuffle partitions or the default parallelism."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", None)
+    try:
+        return max(int(value), 1)
+    except (TypeError, ValueError):
+        return spark.sparkContext.defaultParallelism
+
+
 def landed_responses(api_requests: DataFrame, api_responses: DataFrame) -> DataFrame:
     """Each request with the response that counts for it; requests with no
     response keep null response columns and zero attempts. Responses whose seq
     no request has are dropped by the left join.
     """
     counted = counted_responses(api_responses)
-    return (api_requests.join(counted, "seq", "left")
+    # The response side carries the bodies and grows with the data: it is never
+    # broadcast. A sort-merge join on seq reuses its hash partitioning, so only
+    # the (narrow) requests are shuffled to meet it.
+    return (api_requests.join(counted.hint("merge"), "seq", "left")
             .select("seq", "run_id", "endpoint", "entity", "interval", "output_size", "requested_at",
                     "http_status", "body", "received_at",
                     F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts")))
