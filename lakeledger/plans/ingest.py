@@ -12,6 +12,7 @@ A failed entity never stops the others: failures are rows with a status.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field as dc_field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -234,8 +235,12 @@ def ingest_all_endpoints(spark: SparkSession, folder: str, run_id: str = DEFAULT
     Tables already published for this run (a rerun after a stop) are not written again.
     """
     run = IngestRun(spark, Tables(spark, folder), run_id, loaded_at, store)
-    for table in schemas.TARGET_KEYS:
-        run.load(table)
-    run.statuses()
-    run.rejects()
+    run.parsed  # parse once before the loads share it
+    # The four loads are independent jobs over the shared staged parse; they are
+    # submitted concurrently so the cluster's slots are shared between them.
+    with ThreadPoolExecutor(max_workers=len(schemas.TARGET_KEYS) + 2) as pool:
+        futures = [pool.submit(run.load, table) for table in schemas.TARGET_KEYS]
+        futures += [pool.submit(run.statuses), pool.submit(run.rejects)]
+        for f in futures:
+            f.result()
     return run.summary()

@@ -229,6 +229,19 @@ class LoadedTables:
             self._loaded[table] = self.run.load(table).result
         return self._loaded[table]
 
+    def need(self, *tables: str) -> "LoadedTables":
+        """Load several tables at once, as concurrent jobs over the shared parse."""
+        from concurrent.futures import ThreadPoolExecutor
+        missing = [t for t in tables if t not in self._loaded]
+        if len(missing) > 1:
+            self.run.parsed
+            with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+                for t, load in zip(missing, pool.map(self.run.load, missing)):
+                    self._loaded[t] = load.result
+        for t in missing:
+            self.get(t)
+        return self
+
     @property
     def clean(self) -> DataFrame:
         if "_clean" not in self._loaded:
@@ -288,7 +301,7 @@ def market_beta(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sector_return_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    lt = LoadedTables(spark, folder)
+    lt = LoadedTables(spark, folder).need("stock_prices_raw", "company_overview_raw")
     return market.sector_return_correlation(market.daily_returns(lt.clean), lt.get("company_overview_raw"))
 
 
@@ -345,6 +358,7 @@ def quarterly_annual_reconciliation(spark: SparkSession, folder: str) -> DataFra
 
 
 def _profiles(lt: LoadedTables, with_ratios: bool = False) -> DataFrame:
+    lt.need("company_overview_raw", "income_statement_raw", "stock_prices_raw")
     return fundamentals.company_profiles(lt.get("company_overview_raw"), lt.statements, lt.clean, with_ratios)
 
 
@@ -387,12 +401,12 @@ def interval_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 # Quality, monitoring, access ----------------------------------------------------------
 
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    lt = LoadedTables(spark, folder)
+    lt = LoadedTables(spark, folder).need(*schemas.TARGET_KEYS)
     return quality.column_profiles({name: lt.get(name) for name in schemas.TARGET_KEYS})
 
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
-    lt = LoadedTables(spark, folder)
+    lt = LoadedTables(spark, folder).need("stock_prices_raw", "income_statement_raw", "company_overview_raw")
     return quality.orphan_references(lt.get("stock_prices_raw"), lt.get("income_statement_raw"),
                                      lt.get("company_overview_raw"), _tables(spark, folder).sec_filings)
 
