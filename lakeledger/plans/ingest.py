@@ -64,40 +64,35 @@ def _lineage(df: DataFrame, run_id: str, loaded_at: dt.datetime, endpoint: F.Col
                      F.lit(loaded_at).cast("timestamp").alias("loaded_at"))
 
 
-def price_winners(parsed: DataFrame) -> DataFrame:
-    rows = R.flatten_daily_prices(parsed).where(F.col("trade_date").isNotNull())
-    return last_wins(rows, schemas.TARGET_KEYS["stock_prices_raw"])
-
-
-def overview_winners(parsed: DataFrame) -> DataFrame:
-    return last_wins(R.project_company_overview(parsed), ["symbol"])
-
-
-def income_winners(parsed: DataFrame) -> DataFrame:
-    keys = schemas.TARGET_KEYS["income_statement_raw"]
-    rows = R.flatten_income_statements(parsed).where(
-        F.col("ticker").isNotNull() & F.col("fiscal_date_ending").isNotNull())
-    return last_wins(rows, keys)
-
-
-def indicator_winners(parsed: DataFrame) -> DataFrame:
-    rows = R.flatten_indicator_series(parsed, with_endpoint=True).where(F.col("observation_date").isNotNull())
-    return last_wins(rows, schemas.TARGET_KEYS["economic_indicators_raw"])
+def candidate_rows(parsed: DataFrame, table: str) -> DataFrame:
+    """Typed rows of ok responses for ``table`` with a complete key, tagged with their seq
+    (and, for indicators, the endpoint they came from)."""
+    if table == "stock_prices_raw":
+        return R.flatten_daily_prices(parsed).where(F.col("trade_date").isNotNull())
+    if table == "company_overview_raw":
+        return R.project_company_overview(parsed)
+    if table == "income_statement_raw":
+        return R.flatten_income_statements(parsed).where(
+            F.col("ticker").isNotNull() & F.col("fiscal_date_ending").isNotNull())
+    return R.flatten_indicator_series(parsed, with_endpoint=True).where(F.col("observation_date").isNotNull())
+
+
+def stamp(winners: DataFrame, table: str, run_id: str, loaded_at: dt.datetime) -> DataFrame:
+    """Winning rows with lineage stamped, conformed to the target schema."""
+    endpoint = {"stock_prices_raw": R.PRICES, "company_overview_raw": R.OVERVIEW,
+                "income_statement_raw": R.INCOME}.get(table)
+    rows = winners.drop("seq")
+    if endpoint is None:
+        rows = _lineage(rows, run_id, loaded_at, F.col("endpoint")).drop("endpoint")
+    else:
+        rows = _lineage(rows, run_id, loaded_at, endpoint)
+    return conform(rows, schemas.TARGET_SCHEMAS[table])
 
 
 def batch_rows(parsed: DataFrame, table: str, run_id: str, loaded_at: dt.datetime) -> DataFrame:
     """The rows a run applies to ``table``: one winner per key, lineage stamped, conformed."""
-    schema = schemas.TARGET_SCHEMAS[table]
-    if table == "stock_prices_raw":
-        rows = _lineage(price_winners(parsed).drop("seq"), run_id, loaded_at, R.PRICES)
-    elif table == "company_overview_raw":
-        rows = _lineage(overview_winners(parsed).drop("seq"), run_id, loaded_at, R.OVERVIEW)
-    elif table == "income_statement_raw":
-        rows = _lineage(income_winners(parsed).drop("seq"), run_id, loaded_at, R.INCOME)
-    else:
-        w = indicator_winners(parsed)
-        rows = _lineage(w.drop("seq"), run_id, loaded_at, F.col("endpoint")).drop("endpoint")
-    return conform(rows, schema)
+    winners = last_wins(candidate_rows(parsed, table), schemas.TARGET_KEYS[table])
+    return stamp(winners, table, run_id, loaded_at)
 
 
 @dataclass

@@ -104,6 +104,14 @@ class TableStore:
         df.write.mode("append").parquet(path)
         return path
 
+    def latest_run(self, table: str) -> str | None:
+        """The newest run key under which ``table`` is published, or None."""
+        runs = [r[len("run="):] for r in _list_dirs(self.spark, f"{self.root}/{table}") if r.startswith("run=")]
+        for r in reversed(runs):
+            if self._published(table, r) is not None:
+                return r
+        return None
+
     def current(self, table: str) -> DataFrame | None:
         """The latest published version of ``table``, or None when there is none."""
         runs = [r for r in _list_dirs(self.spark, f"{self.root}/{table}") if r.startswith("run=")]

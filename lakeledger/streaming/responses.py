@@ -123,50 +123,93 @@ def _materialize(df: DataFrame) -> DataFrame:
 
 def ingest_stream(spark: SparkSession, landing: str, tables, store: TableStore, checkpoint: str,
                   run_id: str, loaded_at, max_files_per_trigger: int | None = None):
-    """Continuously ingest landed responses into the four raw tables.
-
-    Each micro-batch is appended once to the landing log
-    (``<store>/landing_log/batch=<id>/attempt=<uuid>``; a replayed batch id
-    whose attempt committed is not logged again, and an attempt that stopped
-    midway leaves no committed files). The four tables, statuses and rejects
-    are then re-derived from the whole log with the batch loader and
-    published under ``<store>/versions/batch=<id>``; ``stream_table`` reads
-    the latest published version.
+    """Continuously and incrementally ingest landed responses into the four raw tables.
+
+    State, versioned per micro-batch in ``store`` (snapshot N is derived from
+    snapshot N-1 only, so a batch replayed after a restart recomputes exactly
+    the tables it had not yet published and is applied once):
+
+    * ``stream_counted``: per seq, the attempt that counts so far (seq,
+      received_at, source_file) -- small, no bodies;
+    * ``candidates_<table>``: typed rows of ok counted responses with their seq;
+    * the four output tables.
+
+    A batch parses only the seqs whose counted attempt changed (a later
+    attempt supersedes an earlier one), swaps their candidate rows, and
+    re-resolves only the keys those rows touch: untouched output rows are
+    carried over, touched keys are rebuilt from the prior table and the
+    winning candidates (highest seq), so a late lower seq never overwrites a
+    key won by a higher one. Statuses and rejects of the parsed seqs are
+    published per batch, and the duplicate-key guard runs on the touched keys.
     """
-    from lakeledger.plans.ingest import IngestRun
-    from lakeledger.sources.tables import Tables
+    from lakeledger.operators.quality import duplicate_keys
+    from lakeledger.operators.upsert import upsert
+    from lakeledger.plans.ingest import candidate_rows, stamp
+    from lakeledger.plans.store import stage
 
-    def logged() -> DataFrame:
-        return (spark.read.schema(schemas.API_RESPONSES).option("recursiveFileLookup", "true")
-                .parquet(f"{store.root}/landing_log"))
+    requests = tables.api_requests.select("seq", "run_id", "endpoint", "entity", "interval", "output_size",
+                                          "requested_at")
 
-    class LoggedTables(Tables):
-        def get(self, name):
-            return logged() if name == "api_responses" else tables.get(name)
+    def snapshot(table: str, tag: str | None) -> DataFrame | None:
+        return store.published(table, tag) if tag and store.is_published(table, tag) else None
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        base = f"{store.root}/landing_log/batch={batch_id:012d}"
-        attempts = [d for d in _list(spark, base) if _exists(spark, f"{base}/{d}/_SUCCESS")]
-        if not attempts:
-            batch.write.parquet(f"{base}/attempt={uuid.uuid4().hex}")
-        run = IngestRun(spark, LoggedTables(spark, tables.folder), run_id, loaded_at,
-                        TableStore(spark, f"{store.root}/versions/batch={batch_id:012d}"))
-        for table in schemas.TARGET_KEYS:
-            run.load(table)
-        run.statuses()
-        run.rejects()
+        tag = f"{batch_id:012d}"
+        if store.is_published("stream_batches", tag):
+            return
+        prev = store.latest_run("stream_batches")
+        known = batch.join(requests.select("seq"), "seq", "left_semi")
+        best = (known.groupBy("seq")
+                .agg(F.max_by(F.struct("http_status", "body", "received_at", "source_file"),
+                              F.struct("received_at", "source_file")).alias("r"))
+                .select("seq", "r.*"))
+        counted_before = snapshot("stream_counted", prev)
+        if counted_before is not None:
+            old = counted_before.select("seq", F.struct("received_at", "source_file").alias("_old"))
+            best = (best.join(old, "seq", "left")
+                    .where(F.col("_old").isNull() | (F.struct("received_at", "source_file") > F.col("_old")))
+                    .drop("_old"))
+        changed = stage(best, "stream_changed")
+        counted = changed.select("seq", "received_at", "source_file")
+        if counted_before is not None:
+            counted = counted_before.join(changed.select("seq"), "seq", "left_anti").unionByName(counted)
+        landed = requests.join(changed, "seq").withColumn("attempts", F.lit(1).cast("bigint"))
+        parsed = stage(R.parse_responses(landed), "stream_parsed")
+        changed_seqs = changed.select("seq")
+        for table, keys in schemas.TARGET_KEYS.items():
+            keys = list(keys)
+            fresh = candidate_rows(parsed, table)
+            before = snapshot(f"candidates_{table}", prev)
+            if before is None:
+                cands, dropped = fresh, fresh.limit(0)
+            else:
+                dropped = before.join(changed_seqs, "seq", "left_semi")
+                cands = before.join(changed_seqs, "seq", "left_anti").unionByName(fresh)
+            cands = store.publish(f"candidates_{table}", tag, cands)
+            touched = stage(fresh.select(*keys).unionByName(dropped.select(*keys)).distinct(), f"touched-{table}")
+            winners = last_wins(cands.join(touched, keys, "left_semi"), keys)
+            prior = tables.get(table)
+            out_before = snapshot(table, prev)
+            if out_before is None:
+                out_before = prior
+            rebuilt = upsert(prior.join(touched, keys, "left_semi"), stamp(winners, table, run_id, loaded_at), keys)
+            carried = out_before.join(touched, keys, "left_anti")
+            out = store.publish(table, tag, carried.unionByName(rebuilt).select(*prior.columns))
+            store.publish(f"guard_{table}", tag,
+                          duplicate_keys(out.join(touched, keys, "left_semi"), keys, table))
+        store.publish("stream_counted", tag, counted)
+        store.publish("response_status", tag, R.response_status(parsed))
+        store.publish("rejected_rows", tag, R.rejected_rows(parsed))
+        store.publish("stream_batches", tag, spark.createDataFrame([(batch_id,)], "batch_id bigint"))
 
     return (read_landing(spark, landing, max_files_per_trigger).writeStream.foreachBatch(apply)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def stream_table(spark: SparkSession, store: TableStore, table: str) -> DataFrame | None:
-    """The latest published version of ``table`` written by ``ingest_stream``."""
-    for b in reversed(_list(spark, f"{store.root}/versions")):
-        df = TableStore(spark, f"{store.root}/versions/{b}").current(table)
-        if df is not None:
-            return df
-    return None
+    """The version of ``table`` published by the latest completed micro-batch of ``ingest_stream``."""
+    tag = store.latest_run("stream_batches")
+    return store.published(table, tag) if tag else None
 
 
 def _list(spark: SparkSession, path: str) -> list[str]:

@@ -61,3 +61,21 @@ def test_ingest_stream_equals_batch_load(spark, sf001, landing):
     streamed = S.stream_table(spark, store, "stock_prices_raw")
     batch = IngestRun(spark, t, "r1", loaded_at).load("stock_prices_raw").result
     assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
+
+
+def test_ingest_stream_out_of_order_with_restart_equals_batch(spark, sf001):
+    """Files land newest first, and the stream stops after two of them and restarts."""
+    t = Tables(spark, sf001)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    r = t.api_responses.withColumn("_part", F.ntile(4).over(Window.orderBy("received_at")))
+    for i in range(4, 0, -1):
+        r.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{folder}/part{i}")
+    store = TableStore(spark)
+    loaded_at = dt.datetime(2025, 7, 1)
+    S.drain(S.ingest_stream(spark, f"{folder}/part[34]", t, store, f"{store.root}/_c", "r1", loaded_at, 1))
+    S.drain(S.ingest_stream(spark, f"{folder}/part*", t, store, f"{store.root}/_c", "r1", loaded_at, 1))
+    run = IngestRun(spark, t, "r1", loaded_at)
+    for table in ("stock_prices_raw", "company_overview_raw", "income_statement_raw", "economic_indicators_raw"):
+        streamed = S.stream_table(spark, store, table)
+        batch = run.load(table).result
+        assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0, table
