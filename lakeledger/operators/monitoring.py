@@ -15,19 +15,48 @@ LATE_SECONDS = 3600
 STALE_DAYS = 7
 
 
-def failure_streaks(statuses: DataFrame, min_length: int = 3) -> DataFrame:
+ROWS_PER_CHUNK = 1_000_000
+
+
+def seq_chunks(statuses: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    """Add ``_chunk``: the request's position among seq-range chunks of about ``rows_per_chunk`` rows.
+
+    Chunk bounds are approximate quantiles of seq over all requests, so one
+    entity holding a large share of the requests is still spread over many
+    chunks.
+    """
+    n = statuses.count()
+    k = max(1, -(-n // rows_per_chunk))
+    if k == 1:
+        return statuses.withColumn("_chunk", F.lit(0))
+    probs = [i / k for i in range(1, k)]
+    bounds = sorted(set(statuses.approxQuantile("seq", probs, 1.0 / (4 * k))))
+    arr = F.array(*[F.lit(int(b)).cast("bigint") for b in bounds])
+    return statuses.withColumn("_chunk", F.size(F.filter(arr, lambda b: b < F.col("seq"))))
+
+
+def failure_streaks(statuses: DataFrame, min_length: int = 3, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Maximal runs of consecutive non-ok requests per endpoint and exact entity.
 
-    Gaps and islands: within each (endpoint, entity) ordered by seq, a failed
-    request's streak is identified by the number of ok requests before it, a
-    running count over one sort of the group.
+    A failed request's streak is named by the seq of the last ok request
+    before it. To keep a hot entity from becoming one window partition, its
+    requests are split into seq-range chunks: the last ok seq is taken with
+    a running max inside the (endpoint, entity, chunk) window, and when a
+    chunk has none yet, carried over from earlier chunks by a running max over
+    per-chunk summaries (one row per chunk). Streaks are then a partially
+    aggregated group-by on that name.
     """
-    w = Window.partitionBy("endpoint", "entity").orderBy("seq")
-    ok = (F.col("status") == "ok").cast("int")
-    x = statuses.select("endpoint", "entity", "seq", "status",
-                        F.sum(ok).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_island"))
-    return (x.where(F.col("status") != "ok")
-            .groupBy("endpoint", "entity", "_island")
+    x = seq_chunks(statuses.select("endpoint", "entity", "seq", "status"), rows_per_chunk)
+    ok = F.col("status") == "ok"
+    part = ["endpoint", "entity", "_chunk"]
+    w = Window.partitionBy(*part).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    x = x.withColumn("_last_ok", F.max(F.when(ok, F.col("seq"))).over(w))
+    chunks = x.groupBy(*part).agg(F.max(F.when(ok, F.col("seq"))).alias("_chunk_ok"))
+    carried = Window.partitionBy("endpoint", "entity").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.select(*part, F.max("_chunk_ok").over(carried).alias("_before"))
+    failed = x.where(~ok).join(chunks, part)
+    island = F.coalesce("_last_ok", "_before", F.lit(None).cast("bigint"))
+    return (failed.groupBy("endpoint", "entity", island.alias("_island"))
             .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
                  F.count("*").alias("n_failed"), F.array_sort(F.collect_set("status")).alias("statuses"))
             .where(F.col("n_failed") >= min_length)
