@@ -19,10 +19,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Sources up to this many rows are broadcast, so the target is streamed once
-# through a hash lookup and never shuffled. Larger sources use one full outer
-# sort-merge (or shuffled hash) join.
-BROADCAST_MAX_ROWS = 2_000_000
+# Sources up to this many bytes (as stored, Parquet) are broadcast, so the
+# target is streamed once through a hash lookup and never shuffled. Larger
+# sources use one full outer sort-merge join.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def last_wins(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
@@ -40,20 +40,22 @@ def last_wins(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> DataF
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
-           source_rows: int | None = None) -> DataFrame:
+           source_bytes: int | None = None) -> DataFrame:
     """Apply ``source`` to ``target`` by key (see module doc).
 
-    Both inputs carry the target's columns. ``source_rows``, when given and
-    small enough, selects the broadcast plan: each target row probes the
-    broadcast source once, and the inserted keys come from an anti join of
-    the source against the target rows that matched (themselves bounded by
-    the source size).
+    Both inputs carry the target's columns. ``source_bytes`` is the measured
+    size of the (materialized) source; when given and at most
+    ``BROADCAST_MAX_BYTES`` it selects the broadcast plan: each target row
+    probes the broadcast source once, and the inserted keys come from an anti
+    join of the source against the target keys that matched (themselves
+    bounded by the source size). Without a measured size the full outer join
+    is used.
     """
     keys = list(keys)
     cols = target.columns
     src = source.select(*cols)
     tgt = target.select(*cols)
-    if source_rows is not None and source_rows <= BROADCAST_MAX_ROWS:
+    if source_bytes is not None and source_bytes <= BROADCAST_MAX_BYTES:
         marked = src.withColumn("_hit", F.lit(True))
         probed = tgt.alias("t").join(F.broadcast(marked.alias("s")), keys, "left")
         merged = probed.select(*[

@@ -23,7 +23,7 @@ from lakeledger import schemas
 from lakeledger.operators import responses as R
 from lakeledger.operators.quality import duplicate_keys, duplicate_sample
 from lakeledger.operators.upsert import last_wins, upsert
-from lakeledger.plans.store import TableStore, run_key, stage
+from lakeledger.plans.store import TableStore, run_key, stage, stored_bytes
 from lakeledger.session import prepare
 from lakeledger.sources.landing import landed_responses
 from lakeledger.sources.tables import Tables
@@ -166,7 +166,7 @@ class IngestRun:
             return TableLoad(table, result, dups, duplicate_sample({table: result}), True)
         prior = self.prior(table)
         source = stage(batch_rows(self.parsed, table, self.run_id, self.loaded_at), f"batch-{table}")
-        path = self.store.write_attempt(table, self.key, upsert(prior, source, keys, source_rows=source.count()))
+        path = self.store.write_attempt(table, self.key, upsert(prior, source, keys, source_bytes=stored_bytes(source)))
         merged = self.spark.read.parquet(path)
         dups = duplicate_keys(merged, keys, table)
         new_dups = dups.join(duplicate_keys(prior, keys, table).select("key_json"), "key_json", "left_anti").count()

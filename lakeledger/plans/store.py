@@ -55,6 +55,15 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stored_bytes(df: DataFrame) -> int:
+    """Bytes of the files a file-backed DataFrame reads (its size as stored)."""
+    total = 0
+    for f in df.inputFiles():
+        fs, p = _fs(df.sparkSession, f)
+        total += fs.getFileStatus(p).getLen()
+    return total
+
+
 def run_key(run_id: str, loaded_at: dt.datetime) -> str:
     return f"{loaded_at.strftime('%Y%m%dT%H%M%S%f')}-{run_id}"
 

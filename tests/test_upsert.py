@@ -21,13 +21,13 @@ def _sorted(rows):
     return sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[1] is not None, r[1] or 0))
 
 
-@pytest.mark.parametrize("source_rows", [None, 10])
+@pytest.mark.parametrize("source_bytes", [None, 10])
 @pytest.mark.parametrize("target,source,expected,dups", CASES)
-def test_upsert_cases(spark, target, source, expected, dups, source_rows):
+def test_upsert_cases(spark, target, source, expected, dups, source_bytes):
     schema = "key string, value int"
     t = spark.createDataFrame(target, schema)
     s = spark.createDataFrame(source, schema)
-    out = upsert(t, s, ["key"], source_rows=source_rows)
+    out = upsert(t, s, ["key"], source_bytes=source_bytes)
     assert _sorted([tuple(r) for r in out.collect()]) == _sorted(expected)
     got_dups = sorted(r.key_json for r in duplicate_keys(out, ["key"], "t").collect())
     assert got_dups == sorted(dups)
