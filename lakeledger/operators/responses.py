@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeledger.functions.parsing import (
-    field, has_key, integer_value, is_array_text, is_number, is_object_text, iso_date,
+    field, has_key, integer_value, is_object_text, iso_date,
     lenient_decimal, lenient_double, parse_array, parse_object,
 )
 from lakeledger.schemas import INCOME_AMOUNTS
@@ -65,23 +65,35 @@ def _is(endpoint: Column, *names: str) -> Column:
     return endpoint.isin(*names) if len(names) > 1 else endpoint == names[0]
 
 
-def _bar(key: Column, bar: Column) -> Column:
-    raw = [field(bar, f) for f in BAR_FIELDS]
-    fields_ok = F.coalesce(bar.isNotNull(), F.lit(False))
+def _bar_fields(x: Column) -> Column:
+    """A bar's key, object, raw field texts (last occurrence wins) and key checks."""
+    key, bar = x["k"], x["v"]
+    present = F.coalesce(bar.isNotNull(), F.lit(False))
     for f in BAR_FIELDS:
-        fields_ok = fields_ok & has_key(bar, f)
-    prices_ok = F.lit(True)
-    for p in raw[:4]:
-        prices_ok = prices_ok & (p.isNull() | is_number(p))
-    volume = integer_value(raw[4])
-    date = F.when(key != "", iso_date(key))
-    valid = fields_ok & prices_ok & volume.isNotNull() & ((key == "") | date.isNotNull())
+        present = present & has_key(bar, f)
+    return F.struct(key.alias("k"), bar.alias("v"), present.alias("present"),
+                    F.when(key != "", iso_date(key)).alias("date"),
+                    *[field(bar, f).alias(f"f{i}") for i, f in enumerate(BAR_FIELDS)])
+
+
+def _bar_typed(x: Column) -> Column:
+    return F.struct(x["k"].alias("k"), x["v"].alias("v"), x["present"].alias("present"), x["date"].alias("date"),
+                    *[x[f"f{i}"].isNull().alias(f"n{i}") for i in range(4)],
+                    *[lenient_double(x[f"f{i}"]).alias(c) for i, c in enumerate(PRICE_COLUMNS)],
+                    integer_value(x["f4"]).alias("volume"))
+
+
+def _bar(x: Column) -> Column:
+    """Typed bar row; ``valid`` is false when a field is missing or a value is not a number."""
+    valid = x["present"] & x["volume"].isNotNull() & ((x["k"] == "") | x["date"].isNotNull())
+    for i, c in enumerate(PRICE_COLUMNS):
+        valid = valid & (x[f"n{i}"] | x[c].isNotNull())
     return F.struct(
-        date.alias("trade_date"),
-        *[lenient_double(p).alias(c) for p, c in zip(raw[:4], PRICE_COLUMNS)],
-        volume.alias("volume"),
+        x["date"].alias("trade_date"),
+        *[x[c].alias(c) for c in PRICE_COLUMNS],
+        x["volume"].alias("volume"),
         valid.alias("valid"),
-        F.to_json(bar).alias("element"),
+        F.when(x["k"] == "", F.to_json(x["v"])).alias("element"),
     )
 
 
@@ -178,9 +190,12 @@ def parse_responses(landed: DataFrame) -> DataFrame:
         *[lenient_double(field(o, k)).alias(c) for k, c in OVERVIEW_DOUBLES],
         F.col("body").alias("raw_payload"),
     )
-    s6 = s5.select(
+    raw_bars = F.transform(last_of_key, lambda x: F.struct(
+        x["k"].alias("k"), F.element_at(entries, x["p"] + 1)["value"].alias("v")))
+    s5b = s5.select("*", F.transform(F.transform(raw_bars, _bar_fields), _bar_typed).alias("_typed_bars"))
+    s6 = s5b.select(
         "*",
-        F.transform(last_of_key, lambda x: _bar(x["k"], F.element_at(entries, x["p"] + 1)["value"])).alias("bars"),
+        F.transform("_typed_bars", _bar).alias("bars"),
         F.when(is_overview, overview).alias("overview"),
         F.when(is_income, F.when(has_key(o, "symbol"), field(o, "symbol")).otherwise(F.col("entity")))
         .alias("ticker"),
