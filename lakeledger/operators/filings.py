@@ -133,30 +133,43 @@ def filing_retrieval_topk(chunks: DataFrame, queries: DataFrame, k: int = TOP_K)
 
 def approx_filing_retrieval(chunks: DataFrame, queries: DataFrame, k: int = TOP_K,
                             max_chunk_share: float = 0.05, min_pruned_chunks: int = 1000) -> DataFrame:
-    """Top-``k`` retrieval that only considers chunks sharing a selective query term.
+    """Top-``k`` retrieval that scores only chunks sharing a selective query term when that is safe.
 
     Terms held by more than ``max_chunk_share`` of all chunks and by more than
-    ``min_pruned_chunks`` chunks (the frequent, low-information ones) do not
-    nominate candidates, which removes most of the query-chunk pairs on large
-    filing sets; candidates are then scored exactly over all their terms. A
-    query whose terms are all frequent uses all its terms. On small sets no
-    term is pruned and the answer is exact.
+    ``min_pruned_chunks`` chunks are frequent; they do not nominate candidates,
+    which removes most query-chunk pairs on large filing sets. Candidates are
+    scored exactly over all their terms. A chunk sharing only frequent terms
+    with the query has cosine at most ``|q_F| / |q|`` (Cauchy-Schwarz over the
+    query's frequent part ``q_F``); a query whose ``k``-th candidate score
+    reaches that bound is answered from the candidates, any other query is
+    scored exactly over all chunks. Answers are therefore never worse than
+    the exact top-``k``, and cheaper whenever the bound holds.
     """
     cv = chunk_vectors(chunks)
     qv = query_vectors(queries)
     n_chunks = chunks.count()
+    limit = max(float(min_pruned_chunks), max_chunk_share * n_chunks)
     df = cv.groupBy("term").agg(F.count("*").alias("_df"))
-    q_df = qv.join(df, "term", "left").withColumn("_df", F.coalesce("_df", F.lit(0)))
-    selective = q_df.where(F.col("_df") <= F.lit(max(float(min_pruned_chunks), max_chunk_share * n_chunks)))
-    fallback = q_df.join(selective.select("query_id").distinct(), "query_id", "left_anti")
-    nominating = selective.unionByName(fallback).select("query_id", "term")
+    q_df = qv.join(df, "term", "left").withColumn("_frequent", F.coalesce(F.col("_df"), F.lit(0)) > F.lit(limit))
+    bound = (q_df.groupBy("query_id")
+             .agg(F.sqrt(F.sum(F.when(F.col("_frequent"), F.col("cnt") * F.col("cnt")).otherwise(0)))
+                  .alias("_qf"), F.first("qnorm").alias("_qn"))
+             .select("query_id", (F.col("_qf") / F.col("_qn")).alias("_bound")))
+    nominating = q_df.where(~F.col("_frequent")).select("query_id", "term")
     candidates = (cv.select("accession_no", "chunk_index", "term")
                   .join(F.broadcast(nominating), "term")
                   .select("query_id", "accession_no", "chunk_index").distinct())
     cand_terms = cv.join(candidates.select("accession_no", "chunk_index").distinct(),
                          ["accession_no", "chunk_index"], "left_semi")
     scored = _scores(cand_terms, qv).join(candidates, ["query_id", "accession_no", "chunk_index"], "left_semi")
-    return _rank_top(scored, k)
+    top = _rank_top(scored, k)
+    kth = top.groupBy("query_id").agg(F.count("*").alias("_n"), F.min("score").alias("_kth"))
+    safe = (bound.join(kth, "query_id", "left")
+            .where((F.col("_bound") == 0) | ((F.col("_n") == k) & (F.col("_kth") >= F.col("_bound"))))
+            .select("query_id"))
+    rest = qv.join(safe, "query_id", "left_anti")
+    exact = _rank_top(_scores(cv, rest), k)
+    return top.join(safe, "query_id", "left_semi").unionByName(exact)
 
 
 def hashed_embeddings(chunks: DataFrame, dims: int = 256) -> DataFrame:
