@@ -85,3 +85,13 @@ def iso_date(text: Column) -> Column:
 def utc_day(ts: Column) -> Column:
     """UTC calendar day of a timestamp (the session time zone is UTC)."""
     return F.to_date(ts)
+
+
+def with_payload_variant(df, column: str = "raw_payload", out: str = "payload"):
+    """Add ``out``: the stored JSON payload text as a queryable ``VARIANT``.
+
+    Fields are then read with ``variant_get(payload, '$.Field', 'type')``; the
+    text column stays the stored form (a variant cannot be grouped or compared).
+    Text that is not valid JSON becomes null.
+    """
+    return df.withColumn(out, F.try_parse_json(F.col(column)))

@@ -145,3 +145,13 @@ def test_lenient_numbers(spark, text, expected):
     from lakeledger.functions.parsing import lenient_double
     got = spark.createDataFrame([(text,)], "s string").select(lenient_double(F.col("s"))).first()[0]
     assert got == expected
+
+
+def test_payload_is_queryable_as_variant(spark):
+    from lakeledger.functions.parsing import with_payload_variant
+    body = json.dumps({"Symbol": "AAA", "Description": "Café & co", "Unmapped": {"a": [1, 2]}})
+    parsed = R.parse_responses(_landed(spark, [("OVERVIEW", "AAA", None, 200, body)]))
+    v = with_payload_variant(R.project_company_overview(parsed)).select(
+        F.variant_get("payload", "$.Unmapped.a[1]", "int").alias("a1"),
+        F.variant_get("payload", "$.Description", "string").alias("d")).first()
+    assert (v.a1, v.d) == (2, "Café & co")
