@@ -550,7 +550,7 @@ def stream_latest_close(spark: SparkSession, folder: str) -> DataFrame:
     store = TableStore(spark)
     S.drain(S.latest_close_stream(spark, _landing_glob(folder), t.api_requests, store,
                                   f"{store.root}/_checkpoint"))
-    state = store.current("latest_close")
+    state = S.latest_close(store)
     return state if state is not None else spark.createDataFrame(
         [], "ticker string, last_trade_date date, last_close double, seq bigint")
 

@@ -9,7 +9,7 @@ is processed (``availableNow``).
 * ``response_counts_stream``: hourly event-time windows per endpoint with a
   seven-day watermark; exact copies are dropped within the watermark.
 * ``latest_close_stream``: each ticker's latest trading day and the close of
-  the highest seq holding it, kept in a small per-ticker state table.
+  the highest seq holding it, kept in a per-ticker state table.
 * ``ingest_stream``: every micro-batch is appended to a landing log (once per
   batch id) and the four raw tables are re-derived from the log with the
   batch loader, so the final tables equal one batch load of everything
@@ -78,42 +78,85 @@ def open_window_counts(spark: SparkSession, landing: str, requests: DataFrame) -
                  F.count_if(late).alias("n_late")))
 
 
-def _batch_once(store: TableStore, table: str, batch_id: int) -> str | None:
-    """Path of the state version written for ``batch_id``, if one was published."""
-    run = f"{batch_id:012d}"
-    return store._published(table, run)
+def advance_counted(batch: DataFrame, requests: DataFrame, counted_before: DataFrame | None):
+    """Fold a micro-batch of responses into the per-seq counted-attempt state.
+
+    Returns ``(changed, counted)``: the responses (with bodies) that became
+    the counted attempt of their seq in this batch, staged, and the new state
+    (seq, received_at, source_file). Responses of unknown seqs are ignored.
+    """
+    from lakeledger.plans.store import stage
+    known = batch.join(requests.select("seq"), "seq", "left_semi")
+    best = (known.groupBy("seq")
+            .agg(F.max_by(F.struct("http_status", "body", "received_at", "source_file"),
+                          F.struct("received_at", "source_file")).alias("r"))
+            .select("seq", "r.*"))
+    if counted_before is not None:
+        old = counted_before.select("seq", F.struct("received_at", "source_file").alias("_old"))
+        best = (best.join(old, "seq", "left")
+                .where(F.col("_old").isNull() | (F.struct("received_at", "source_file") > F.col("_old")))
+                .drop("_old"))
+    changed = stage(best, "stream_changed")
+    counted = changed.select("seq", "received_at", "source_file")
+    if counted_before is not None:
+        counted = counted_before.join(changed.select("seq"), "seq", "left_anti").unionByName(counted)
+    return changed, counted
+
+
+def _snapshot(store: TableStore, table: str, tag: str | None) -> DataFrame | None:
+    return store.published(table, tag) if tag and store.is_published(table, tag) else None
 
 
 def latest_close_stream(spark: SparkSession, landing: str, requests: DataFrame, store: TableStore,
                         checkpoint: str, max_files_per_trigger: int | None = None):
     """Maintain ``latest_close`` (ticker, last_trade_date, last_close, seq) from the response stream.
 
-    Each micro-batch parses its responses, reduces its ok bars to one
-    candidate per ticker (largest date, then highest seq) and merges them into
-    the state table with the same rule. The state holds one row per ticker,
-    and every batch writes a new version keyed by its batch id, so a replayed
-    batch after a restart is applied once.
+    Each micro-batch folds its responses into the per-seq counted-attempt
+    state, parses only the seqs whose counted attempt changed, swaps their bar
+    candidates (ticker, trade_date, seq, close) and recomputes the tickers
+    those candidates touch: per day the highest seq wins, per ticker the
+    latest day. A superseded attempt therefore also retracts its bars.
+    Snapshot N is derived from snapshot N-1, so a replayed batch is applied once.
     """
-    req = requests
+    req = requests.select("seq", "run_id", "endpoint", "entity", "interval", "output_size", "requested_at")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if _batch_once(store, "latest_close", batch_id):
+        tag = f"{batch_id:012d}"
+        if store.is_published("latest_close_batches", tag):
             return
-        landed = landed_responses(req.join(batch.select("seq").distinct(), "seq", "left_semi"), batch)
-        bars = R.flatten_daily_prices(_materialize(R.parse_responses(landed)))
-        bars = bars.where(F.col("trade_date").isNotNull())
-        prior = store.current("latest_close")
-        cand = bars.select("ticker", F.col("trade_date").alias("last_trade_date"),
-                           F.col("close_price").alias("last_close"), "seq")
-        if prior is not None:
-            cand = cand.unionByName(prior)
-        state = last_wins(cand.withColumn("_rank", F.struct("last_trade_date", "seq")), ["ticker"], "_rank")
-        store.publish("latest_close", f"{batch_id:012d}", state.drop("_rank"))
+        prev = store.latest_run("latest_close_batches")
+        changed, counted = advance_counted(batch, req, _snapshot(store, "latest_close_counted", prev))
+        landed = req.join(changed, "seq").withColumn("attempts", F.lit(1).cast("bigint"))
+        fresh = (R.flatten_daily_prices(_materialize(R.parse_responses(landed)))
+                 .where(F.col("trade_date").isNotNull()).select("seq", "ticker", "trade_date", "close_price"))
+        before = _snapshot(store, "latest_close_candidates", prev)
+        seqs = changed.select("seq")
+        dropped = before.join(seqs, "seq", "left_semi") if before is not None else fresh.limit(0)
+        cands = fresh if before is None else before.join(seqs, "seq", "left_anti").unionByName(fresh)
+        cands = store.publish("latest_close_candidates", tag, cands)
+        touched = fresh.select("ticker").unionByName(dropped.select("ticker")).distinct()
+        days = last_wins(cands.join(touched, "ticker", "left_semi"), ["ticker", "trade_date"])
+        latest = (days.groupBy("ticker")
+                  .agg(F.max_by(F.struct("trade_date", "close_price", "seq"), "trade_date").alias("b"))
+                  .select("ticker", F.col("b.trade_date").alias("last_trade_date"),
+                          F.col("b.close_price").alias("last_close"), F.col("b.seq").alias("seq")))
+        state_before = _snapshot(store, "latest_close", prev)
+        state = latest if state_before is None else \
+            state_before.join(touched, "ticker", "left_anti").unionByName(latest)
+        store.publish("latest_close", tag, state)
+        store.publish("latest_close_counted", tag, counted)
+        store.publish("latest_close_batches", tag, spark.createDataFrame([(batch_id,)], "batch_id bigint"))
 
     return (read_landing(spark, landing, max_files_per_trigger).writeStream.foreachBatch(merge)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def latest_close(store: TableStore) -> DataFrame | None:
+    """The per-ticker latest-close table after the latest completed micro-batch."""
+    tag = store.latest_run("latest_close_batches")
+    return store.published("latest_close", tag) if tag else None
+
+
 def _materialize(df: DataFrame) -> DataFrame:
     from lakeledger.plans.store import stage
     return stage(df, "stream_parsed")
@@ -156,21 +199,7 @@ def ingest_stream(spark: SparkSession, landing: str, tables, store: TableStore,
         if store.is_published("stream_batches", tag):
             return
         prev = store.latest_run("stream_batches")
-        known = batch.join(requests.select("seq"), "seq", "left_semi")
-        best = (known.groupBy("seq")
-                .agg(F.max_by(F.struct("http_status", "body", "received_at", "source_file"),
-                              F.struct("received_at", "source_file")).alias("r"))
-                .select("seq", "r.*"))
-        counted_before = snapshot("stream_counted", prev)
-        if counted_before is not None:
-            old = counted_before.select("seq", F.struct("received_at", "source_file").alias("_old"))
-            best = (best.join(old, "seq", "left")
-                    .where(F.col("_old").isNull() | (F.struct("received_at", "source_file") > F.col("_old")))
-                    .drop("_old"))
-        changed = stage(best, "stream_changed")
-        counted = changed.select("seq", "received_at", "source_file")
-        if counted_before is not None:
-            counted = counted_before.join(changed.select("seq"), "seq", "left_anti").unionByName(counted)
+        changed, counted = advance_counted(batch, requests, snapshot("stream_counted", prev))
         landed = requests.join(changed, "seq").withColumn("attempts", F.lit(1).cast("bigint"))
         parsed = stage(R.parse_responses(landed), "stream_parsed")
         changed_seqs = changed.select("seq")

@@ -34,7 +34,7 @@ def test_latest_close_stream_equals_batch(spark, sf001, landing):
     first = S.latest_close_stream(spark, f"{landing}/part[12]", t.api_requests, store, ckpt, 1)
     S.drain(first)
     S.drain(S.latest_close_stream(spark, f"{landing}/part*", t.api_requests, store, ckpt, 1))
-    got = {(r.ticker, r.last_trade_date, r.last_close, r.seq) for r in store.current("latest_close").collect()}
+    got = {(r.ticker, r.last_trade_date, r.last_close, r.seq) for r in S.latest_close(store).collect()}
     lrw = market.last_response_wins(R.flatten_daily_prices(jobs._parsed(spark, sf001)))
     best = lrw.groupBy("ticker").agg(F.max_by(F.struct("trade_date", "close_price", "seq"), "trade_date").alias("b"))
     exp = {(r.ticker, r.b.trade_date, r.b.close_price, r.b.seq) for r in best.collect()}
@@ -79,3 +79,27 @@ def test_ingest_stream_out_of_order_with_restart_equals_batch(spark, sf001):
         streamed = S.stream_table(spark, store, table)
         batch = run.load(table).result
         assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0, table
+
+
+def test_latest_close_retracts_a_superseded_attempt(spark):
+    """Seq 2 first lands ok with a newer bar, then a later failed attempt supersedes it."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t0 = dt.datetime(2024, 1, 5, 12)
+    req = spark.createDataFrame(
+        [(1, "r", "TIME_SERIES_DAILY", "AAA", None, "compact", t0), (2, "r", "TIME_SERIES_DAILY", "AAA", None,
+                                                                   "compact", t0 + dt.timedelta(hours=1))],
+        "seq bigint, run_id string, endpoint string, entity string, interval string, output_size string, "
+        "requested_at timestamp")
+    bar = '{"1. open": "1", "2. high": "2", "3. low": "1", "4. close": "%s", "5. volume": "10"}'
+    body1 = '{"Time Series (Daily)": {"2024-01-04": %s}}' % (bar % "1.5")
+    body2 = '{"Time Series (Daily)": {"2024-01-05": %s, "2024-01-04": %s}}' % (bar % "1.8", bar % "1.6")
+    schema = "seq bigint, http_status int, body string, received_at timestamp, source_file string"
+    spark.createDataFrame([(1, 200, body1, t0, "a1"), (2, 200, body2, t0 + dt.timedelta(hours=1), "b1")],
+                          schema).coalesce(1).write.parquet(f"{folder}/part1")
+    spark.createDataFrame([(2, 503, "", t0 + dt.timedelta(hours=2), "b2")], schema).coalesce(1) \
+        .write.parquet(f"{folder}/part2")
+    store = TableStore(spark)
+    S.drain(S.latest_close_stream(spark, f"{folder}/part1", req, store, f"{store.root}/_c", 1))
+    assert [tuple(r) for r in S.latest_close(store).collect()] == [("AAA", dt.date(2024, 1, 5), 1.8, 2)]
+    S.drain(S.latest_close_stream(spark, f"{folder}/part*", req, store, f"{store.root}/_c", 1))
+    assert [tuple(r) for r in S.latest_close(store).collect()] == [("AAA", dt.date(2024, 1, 4), 1.5, 1)]
