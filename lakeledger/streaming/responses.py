@@ -10,10 +10,10 @@ is processed (``availableNow``).
   seven-day watermark; exact copies are dropped within the watermark.
 * ``latest_close_stream``: each ticker's latest trading day and the close of
   the highest seq holding it, kept in a per-ticker state table.
-* ``ingest_stream``: every micro-batch is appended to a landing log (once per
-  batch id) and the four raw tables are re-derived from the log with the
-  batch loader, so the final tables equal one batch load of everything
-  landed, whatever the arrival order and batch boundaries.
+* ``ingest_stream``: each micro-batch advances the per-seq counted-attempt
+  state, parses only the seqs whose counted attempt changed and re-resolves
+  only the keys their rows touch, so the final tables equal one batch load of
+  everything landed, whatever the arrival order and batch boundaries.
 """
 
 from __future__ import annotations
