@@ -22,15 +22,11 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster.
 
-    Falls back to a folder inside the session's warehouse directory, which on
-    a cluster is shared storage, when ``spark.checkpoint.dir`` is not set.
+    When ``spark.checkpoint.dir`` is not set, a folder inside the session's
+    warehouse directory, which on a cluster is shared storage. The setting
+    itself is static and stays as it is.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        spark.sparkContext.setCheckpointDir(d)
-        spark.conf.set("spark.checkpoint.dir", d)
-    return d
+    return spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse_dir(spark)}/_checkpoints"
 
 
 def warehouse_dir(spark: SparkSession) -> str:
