@@ -108,7 +108,8 @@ def draw_slots(sources: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 1
     shards = F.greatest(F.lit(1), F.ceil(F.sum("slots").over(Window.partitionBy()) / SHARD_SLOTS))
     runs = (counted.withColumn("shards", shards.cast("long")).where("slots > 0")
             .withColumn("first", F.explode(F.expr(f"sequence(0L, slots - 1, {SLOT_RUN}L)"))))
-    slots = runs.repartition("source", "first").withColumn("slot", F.explode(F.expr(
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = runs.repartition(tasks, "source", "first").withColumn("slot", F.explode(F.expr(
         f"sequence(first, least(first + {SLOT_RUN}L, slots) - 1)")))
     turn = F.floor(F.col("slot") / F.col("blocks")).cast("long")
     slots = (slots.withColumn("block", F.pmod("slot", "blocks"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeledger.llm import mixing, personal_data, secrets
+from lakeledger.llm import (decontamination, language_id, mixing, personal_data, repeated_passages,
+                            secrets)
 from lakeledger.sources.tables import read_table
 
 
@@ -21,3 +22,18 @@ def personal_data_scan(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix by source weights takes."""
     return mixing.mix_report(read_table(spark, folder, "documents"))
+
+
+def language_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document."""
+    return language_id.language_report(read_table(spark, folder, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier document has."""
+    return repeated_passages.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, with the overlap."""
+    return decontamination.find_overlaps(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
