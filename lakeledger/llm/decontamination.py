@@ -19,15 +19,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeledger.llm.bitfield import broadcast_field, may_hold
 from lakeledger.llm.wordhash import BASE, Words, column, hash_words, scramble, small_batches
 from lakeledger.plans.store import stage
 
 MASKS = ("1110010111", "1101101011", "1011100111", "111111")
-#: The bit field takes FIELD_BITS / 8 bytes (4 MiB) in each task, whatever the benchmark's size.
-FIELD_BITS = 1 << 25
 #: Words kept on either side of a hit.
 AROUND = 40
 MISMATCH = -2
@@ -67,33 +67,15 @@ def item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([column(batch, "item_key"), lists], ["item_key", "item_words"])
 
 
-def bit_field(seeds: DataFrame) -> np.ndarray:
-    """The seeds' two bits each, as bytes. Spark builds it in pieces of 32,768 bits."""
-    bit = lambda shift: F.shiftrightunsigned("seed", shift).bitwiseAND(FIELD_BITS - 1) + 1
-    pieces = (seeds.select(F.explode(F.array(bit(0), bit(32))).alias("bit"))
-              .groupBy(F.call_function("bitmap_bucket_number", F.col("bit")).alias("piece"))
-              .agg(F.call_function("bitmap_construct_agg", F.call_function("bitmap_bit_position", F.col("bit")))
-                   .alias("bits")).collect())
-    field = np.zeros(FIELD_BITS // 8, np.uint8)
-    for r in pieces:
-        field[(r["piece"] - 1) * 4096:r["piece"] * 4096] = np.frombuffer(r["bits"], np.uint8)
-    return field
-
-
-def near_hits(field) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def near_hits(field: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A batch function: stretches of documents around windows whose bits are set in the broadcast field."""
 
-    def has(seeds: np.ndarray) -> np.ndarray:
-        bits = seeds & np.uint64(FIELD_BITS - 1)
-        return (field.value[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words = hash_words(column(batch, "text"))
             found, places = [], []
             for seeds, at in seed_hashes(words):
-                likely = np.flatnonzero(has(seeds))
-                likely = likely[has(seeds[likely] >> np.uint64(32))]
+                likely = may_hold(field, seeds)
                 found.append(seeds[likely])
                 places.append(at[likely])
             places = np.concatenate(places)
@@ -141,11 +123,10 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Columns: doc_id, item_id, row_key (of the document's row), first_word, words, score.
     """
-    spark = docs.sparkSession
     items = benchmark.select("item_id", "text", F.xxhash64("item_id", "text").alias("item_key"))
     keyed = items.select("item_key", "text")
     seeds = stage(keyed.mapInArrow(seed_items, "item_key long, at int, seed long").distinct(), "benchmark-seeds")
-    field = spark.sparkContext.broadcast(bit_field(seeds))
+    field = broadcast_field(seeds, "seed")
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     near = stage(texts.mapInArrow(near_hits(field), f"doc_id {doc_type}, row_key long, begin long, words array<long>, "

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeledger.llm import (decontamination, language_id, mixing, personal_data, repeated_passages,
+from lakeledger.llm import (decontamination, language_id, mixing, near_copies, personal_data, repeated_passages,
                             secrets)
 from lakeledger.sources.tables import read_table
 
@@ -37,3 +37,8 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items, with the overlap."""
     return decontamination.find_overlaps(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document is in."""
+    return near_copies.group_near_copies(read_table(spark, folder, "documents"))
