@@ -9,9 +9,14 @@ are k - 1 longer. A set whose prefix holds common n-grams would meet many
 candidates, so it gets a longer prefix and asks for as many more matches.
 
 *Copies.* Rows with the same set are one node. Most nodes of a large group of near
-copies are joined early: in a few rounds each node tries only one partner, the
-smallest of the sets it meets. After that only candidates from different components
-are left to check, and all of them are checked, so no link between components is lost.
+copies are joined early: in a few rounds each node tries only one partner, out of the
+component that is first at an n-gram. After that only candidates from different
+components are left to check, and all of them are checked, so no link between
+components is lost.
+
+*Checks.* Every set has a profile: how many of its n-grams fall into each of ``BINS``
+bins. Two sets share at most the sum of the smaller counts, which rules out most
+candidates before any whole set is read.
 
 Results: a document with fewer than ``WORDS`` words has its whole word sequence as one
 n-gram. One without words (or a null text) has none, and is linked with nothing. A row
@@ -40,6 +45,9 @@ COMMON = 1 << 17
 COUNTED_AT_ONCE = 1 << 21
 MOST_EXTRA = 3
 EARLY_ROUNDS = 2
+BINS = 256
+
+DESCRIBED = ["doc_id", "set_id", "size", "profile", "gram", "times"]
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -60,7 +68,7 @@ def document_sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.n
 
 
 def describe(words: int) -> Callable[[Batches], Batches]:
-    """A batch function: (doc_id, set_id, size) of each row, and (gram, times) of n-grams that repeat.
+    """A batch function: (doc_id, set_id, size, profile) of each row, and (gram, times) of n-grams that repeat.
 
     N-grams are counted in lots of bounded size, and those met once in a lot are left
     out; a lot's copies of one set count once.
@@ -71,25 +79,27 @@ def describe(words: int) -> Callable[[Batches], Batches]:
         grams, times = grams[times > 1].view(np.int64), times[times > 1]
         none = lambda kind: pa.nulls(len(grams), kind)
         return pa.RecordBatch.from_arrays(
-            [none(ids), none(pa.int64()), none(pa.int32()), pa.array(grams), pa.array(times.astype(np.int64))],
-            ["doc_id", "set_id", "size", "gram", "times"])
+            [none(ids), none(pa.int64()), none(pa.int32()), none(pa.binary()), pa.array(grams),
+             pa.array(times.astype(np.int64))], DESCRIBED)
 
     def run(batches: Batches) -> Batches:
         lot, seen, held, ids = [], set(), 0, None
         for batch in small_batches(batches):
             ids = column(batch, "doc_id").type
-            keys, sizes = [], []
+            keys, sizes, profiles = [], [], []
             for key, own in document_sets(batch, words):
                 keys.append(key)
                 sizes.append(len(own))
+                counts = np.bincount((own >> np.uint64(40)).astype(np.int64) % BINS, minlength=BINS)
+                profiles.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
                 if key not in seen:
                     seen.add(key)
                     lot.append(own)
                     held += len(own)
             none = pa.nulls(len(keys), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [column(batch, "doc_id"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int32()), none, none],
-                ["doc_id", "set_id", "size", "gram", "times"])
+                [column(batch, "doc_id"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int32()),
+                 pa.array(profiles, pa.binary()), none, none], DESCRIBED)
             if held >= COUNTED_AT_ONCE:
                 yield repeated(lot, ids)
                 lot, seen, held = [], set(), 0
@@ -131,17 +141,34 @@ def prefixes(common: Broadcast, words: int, percent: int) -> Callable[[Batches],
     return run
 
 
+def may_link(percent: int) -> Callable[[Batches], Batches]:
+    """A batch function: the pairs (a, b) whose profiles don't rule out a link.
+
+    A count of 255 stands for any higher one; bins that are so full in both sets rule out nothing.
+    """
+
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            left, right = (np.frombuffer(b"".join(column(batch, c).to_pylist()), np.uint8).reshape(-1, BINS)
+                           for c in ("a_profile", "b_profile"))
+            most = np.minimum(left, right).sum(1, dtype=np.int64)
+            sizes = sum(column(batch, c).to_numpy().astype(np.int64) for c in ("a_size", "b_size"))
+            keep = (100 * most >= percent * (sizes - most)) | ((left == 255) & (right == 255)).any(1)
+            yield pa.RecordBatch.from_arrays([column(batch, c).filter(pa.array(keep)) for c in "ab"], ["a", "b"])
+
+    return run
+
+
 def whole_sets(wanted: Broadcast, words: int) -> Callable[[Batches], Batches]:
-    """A batch function: (set_id, grams) of the sets that may be in the field ``wanted``."""
+    """A batch function: (set_id, grams) of rows whose ``doc_key`` may be in the field ``wanted``."""
 
     def run(batches: Batches) -> Batches:
         for batch in small_batches(batches):
-            own = dict(document_sets(batch, words))
-            keys = np.fromiter(own, np.int64, len(own))
-            keys = keys[may_hold(wanted, keys.view(np.uint64))]
-            if len(keys):
+            rows = may_hold(wanted, column(batch, "doc_key").to_numpy().view(np.uint64))
+            own = dict(document_sets(batch.take(pa.array(rows)), words))
+            if own:
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(keys), pa.array([own[k].view(np.int64) for k in keys.tolist()], pa.list_(pa.int64()))],
+                    pa.array(own, pa.int64()), pa.array([g.view(np.int64) for g in own.values()], pa.list_(pa.int64()))],
                     ["set_id", "grams"])
 
     return run
@@ -157,37 +184,43 @@ def common_grams(described: DataFrame) -> Broadcast:
     return described.sparkSession.sparkContext.broadcast((grams[order], places[order]))
 
 
-def check_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets share enough."""
+def check_pairs(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of sets that link. Only sets in pairs that may link are read, each from its first document."""
+    node = lambda k: nodes.select(*[F.col(c).alias(n) for c, n in (
+        ("set_id", k), ("size", f"{k}_size"), ("profile", f"{k}_profile"))])
+    likely = stage(pairs.join(node("a"), "a").join(node("b"), "b").mapInArrow(may_link(percent), "a long, b long"),
+                   "likely-links")
+    ends = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    wanted = broadcast_field(ends.join(nodes, "set_id").select(F.xxhash64("first").alias("doc_key")), "doc_key")
+    sets = docs.select("text", F.xxhash64("doc_id").alias("doc_key")).mapInArrow(
+        whole_sets(wanted, words), "set_id long, grams array<long>")
+    sets = stage(sets, "gram-sets").dropDuplicates(["set_id"])
     left = sets.select(F.col("set_id").alias("a"), F.col("grams").alias("a_grams"))
     right = sets.select(F.col("set_id").alias("b"), F.col("grams").alias("b_grams"))
     shared = F.size(F.array_intersect("a_grams", "b_grams"))
-    joined = pairs.join(right, "b").join(left, "a")
-    return joined.where(100 * shared >= percent * (F.size("a_grams") + F.size("b_grams") - shared)).select("a", "b")
+    joined = likely.join(right, "b").join(left, "a")
+    found = joined.where(100 * shared >= percent * (F.size("a_grams") + F.size("b_grams") - shared))
+    return stage(found.select("a", "b"), "near-links")
 
 
-def link_sets(docs: DataFrame, described: DataFrame, words: int, percent: int) -> DataFrame:
+def link_sets(docs: DataFrame, nodes: DataFrame, common: Broadcast, words: int, percent: int) -> DataFrame:
     """(node, component) of all sets that link with another set."""
-    texts = docs.select("text")
-    index = stage(texts.mapInArrow(prefixes(common_grams(described), words, percent),
-                                   "gram long, set_id long, size int, need int"), "gram-prefixes")
+    index = stage(docs.select("text").mapInArrow(prefixes(common, words, percent),
+                                                 "gram long, set_id long, size int, need int"), "gram-prefixes")
     met = index.groupBy("gram").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
     index = stage(index.join(met.select("gram"), "gram").distinct(), "shared-grams")
-    wanted = broadcast_field(index.select("set_id").distinct(), "set_id")
-    sets = stage(texts.mapInArrow(whole_sets(wanted, words), "set_id long, grams array<long>")
-                 .dropDuplicates(["set_id"]), "gram-sets")
     sizes = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
     links = None
     labelled = index.withColumn("label", F.col("set_id"))
     for number in range(EARLY_ROUNDS):
-        # The smallest component at each n-gram, and one of its sets.
-        first = labelled.groupBy("gram").agg(F.min(F.struct("label", "set_id", "size")).alias("first"))
-        tries = (labelled.join(first, "gram").where((F.col("label") > F.col("first.label"))
+        turn = F.xxhash64("label", F.lit(number)).alias("turn")
+        first = labelled.groupBy("gram").agg(F.min(F.struct(turn, "label", "set_id", "size")).alias("first"))
+        tries = (labelled.join(first, "gram").where((F.col("label") != F.col("first.label"))
                                                     & sizes(F.col("size"), F.col("first.size")))
                  .groupBy(F.col("set_id").alias("b"), F.col("first.set_id").alias("a")).count()
                  .groupBy("b").agg(F.max(F.struct("count", "a")).alias("best")).select("best.a", "b"))
-        found = stage(check_pairs(tries, sets, percent), "near-links")
+        found = check_pairs(tries, docs, nodes, words, percent)
         links = found if links is None else links.union(found)
         labelled = stage(_label(index, connected_components(links)), "labelled-grams")
 
@@ -197,9 +230,9 @@ def link_sets(docs: DataFrame, described: DataFrame, words: int, percent: int) -
     pairs = (left.join(right, "gram").where((F.col("set_id") < F.col("set_id_b")) & (F.col("label") != F.col("label_b"))
                                             & sizes(F.col("size"), F.col("size_b")))
              .groupBy(F.col("set_id").alias("a"), F.col("set_id_b").alias("b"))
-             .agg(F.count("*").alias("matches"), F.first(F.least("need", "need_b")).alias("need"))
+             .agg(F.count("*").alias("matches"), F.min(F.least("need", "need_b")).alias("need"))
              .where("matches >= need").select("a", "b"))
-    return connected_components(links.union(check_pairs(pairs, sets, percent)))
+    return connected_components(links.union(check_pairs(pairs, docs, nodes, words, percent)))
 
 
 def _label(index: DataFrame, components: DataFrame) -> DataFrame:
@@ -214,12 +247,13 @@ def group_near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     """
     ids = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text")
-    described = stage(docs.mapInArrow(describe(words), f"doc_id {ids}, set_id long, size int, gram long, times long"),
-                      "gram-sizes")
+    described = stage(docs.mapInArrow(describe(words), f"doc_id {ids}, set_id long, size int, profile binary, "
+                                                      "gram long, times long"), "gram-sizes")
     rows = described.where("set_id is not null").select("doc_id", "set_id", "size")
-    linked = link_sets(docs, described, words, percent).withColumnRenamed("node", "set_id")
-    firsts = rows.where("size > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
-    firsts = firsts.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    nodes = stage(described.where("size > 0").groupBy("set_id").agg(
+        F.min("doc_id").alias("first"), F.first("size").alias("size"), F.first("profile").alias("profile")), "gram-nodes")
+    linked = link_sets(docs, nodes, common_grams(described), words, percent).withColumnRenamed("node", "set_id")
+    firsts = nodes.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = firsts.groupBy("component").agg(F.min("first").alias("component_id"))
     groups = firsts.join(smallest, "component").select("set_id", "component_id")
     return rows.join(groups, "set_id", "left").select(
