@@ -12,13 +12,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b: bigint); component is its smallest node.
 
     Each round moves every node's larger neighbours to its smallest one, then its
-    smaller ones. Rounds grow with the logarithm of the longest path. Between rounds
-    only a checksum of the edges reaches the driver.
+    smaller ones, until each component is a star. Rounds grow with the logarithm of the
+    longest path.
     """
     edges = stage(edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
                   .where("u <> v").distinct(), "component-edges")
-    before = None
-    while True:
+    while not _all_stars(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
         wide = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
@@ -27,9 +26,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         near = wide.join(least, "u")
         near = near.select(F.col("v").alias("u"), F.col("m").alias("v")).union(near.select("u", "m"))
         edges = stage(near.where("u <> v").distinct(), "component-edges")
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if now == before:
-            break
-        before = now
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         edges.select("v", "v").distinct())
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node has one edge to a smaller node, which has none itself, or is such a smallest node."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")).union(
+        edges.select("v", F.lit(0), F.lit(1)))
+    sums = ends.groupBy("node").agg(F.sum("down").alias("down"), F.sum("up").alias("up"))
+    return sums.where("down > 1 or (down > 0 and up > 0)").isEmpty()

@@ -263,8 +263,9 @@ def group_near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near copies: the one with the smallest doc_id.
 
-    Columns stay as they are. Of rows that repeat a doc_id one stays.
+    Columns stay as they are. Of rows that repeat a doc_id one stays; rows without a
+    doc_id all stay.
     """
-    kept = group_near_copies(docs, words, percent).where("doc_id <=> component_id").select(
-        F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id"])
+    kept = group_near_copies(docs, words, percent).where("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns).union(
+        docs.where("doc_id is null"))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeledger.llm import (decontamination, language_id, mixing, near_copies, personal_data, repeated_passages,
-                            secrets)
+from lakeledger.llm import (decontamination, language_id, main_text, mixing, near_copies, personal_data,
+                            repeated_passages, secrets, vector_search)
 from lakeledger.sources.tables import read_table
 
 
@@ -42,3 +42,14 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document is in."""
     return near_copies.group_near_copies(read_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every 20th vector."""
+    vectors = read_table(spark, folder, "embeddings")
+    return vector_search.search(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page."""
+    return main_text.extract_main_text(read_table(spark, folder, "pages"))
