@@ -10,11 +10,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeledger.llm import mixing, secrets
+from lakeledger.llm import decontamination, language_id, mixing, near_copies, secrets
 from lakeledger.plans.store import stage
 from lakeledger.sources.tables import read_table
 
 
+def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The documents whose language can be told."""
+    return language_id.keep_identified(docs)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near copies."""
+    return near_copies.keep_one_of_each(docs)
+
+
+def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The documents that hold no benchmark item."""
+    return decontamination.remove_contaminated(docs, read_table(spark, folder, "benchmark"))
+
+
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document, with its secrets replaced by a mark."""
     return secrets.redact_secrets(docs)
@@ -26,6 +41,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 STAGES = [
+    ("language ID", identify_language),
+    ("n-gram Jaccard join", drop_near_copies),
+    ("benchmark decontamination", decontaminate),
     ("secret scans", hide_secrets),
     ("mixing sources to target weights", mix_sources),
 ]
