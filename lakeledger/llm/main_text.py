@@ -33,7 +33,9 @@ TOKEN = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>"
 ATTRIBUTES = re.compile(r"(?:^|\s)(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 HIDDEN = {"script", "style", "noscript", "template", "svg", "iframe", "head", "title", "textarea", "select", "button",
           "object", "math", "canvas"}
-RAW = {"script", "style", "textarea", "title", "iframe", "noscript"}
+#: Elements without markup inside, and where each ends.
+RAW = {tag: re.compile(f"</{tag}(?=[\\s/>])", re.I) for tag in (
+    "script", "style", "textarea", "title", "iframe", "noscript")}
 EMPTY = {"br", "hr", "img", "input", "meta", "link", "wbr", "source", "area", "base", "col", "embed", "param", "track"}
 INLINE = {"a", "b", "i", "em", "strong", "span", "u", "s", "small", "sub", "sup", "code", "abbr", "cite", "q", "mark",
           "time", "font", "big", "kbd", "var", "samp", "tt", "ins", "del", "label", "bdi", "bdo", "dfn", "data", "wbr"}
@@ -80,7 +82,7 @@ class Page:
 
 def parse(source: str) -> Page:
     """Elements and texts of a page. Inline elements belong to the block around them."""
-    page, stack, links, hidden, at, raw = Page(), [(0, "html")], 0, 0, 0, ""
+    page, stack, links, hidden, at = Page(), [(0, "html")], 0, 0, 0
 
     def close(position: int) -> None:
         nonlocal links, hidden
@@ -103,13 +105,8 @@ def parse(source: str) -> Page:
         element.marks += sum(map(text.count, ".,!?"))
         page.pieces.append((stack[-1][0], text))
 
-    for match in TOKEN.finditer(source):
+    while match := TOKEN.search(source, at):
         closing, tag = match[1], (match[2] or "").lower()
-        if raw:
-            if not (closing and tag == raw):
-                continue
-            raw = ""
-            at = match.start()
         add(source[at:match.start()])
         at = match.end()
         if not tag:
@@ -127,7 +124,7 @@ def parse(source: str) -> Page:
             if tag == "hr":
                 page.pieces.append((-1, ""))
             continue
-        if tag in ("html", "body") and len(stack) > 1 and stack[-1][1] != "head":
+        if tag == "html":
             continue
         if tag not in INLINE:
             ends = SAME_LEVEL.get(tag, set()) | CLOSED_BY_BLOCK | ({"head"} if tag == "body" else set())
@@ -147,9 +144,9 @@ def parse(source: str) -> Page:
         hidden += tag in HIDDEN
         stack.append((index, tag))
         if tag in RAW:
-            raw = tag
-    if not raw:
-        add(source[at:])
+            end = RAW[tag].search(source, at)
+            at = end.start() if end else len(source)
+    add(source[at:])
     return page
 
 
