@@ -29,20 +29,15 @@ def current_filings(fetches: DataFrame) -> DataFrame:
             .select("accession_no", "f.*", "n_fetches"))
 
 
-def upsert_filings(current: DataFrame, fetches: DataFrame) -> DataFrame:
+def upsert_filings(current: DataFrame, fetches: DataFrame, fetch_ids: DataFrame) -> DataFrame:
     """Apply new fetches to a raw filings table keyed by accession number.
 
-    The newer fetch wins a key whichever order batches arrive in; the fetch
-    count adds up distinct fetches by filing id.
+    The newer fetch wins a key whichever order batches arrive in. ``fetch_ids``
+    (accession_no, filing_id) lists every fetch so far, once, and gives the counts.
     """
-    prior = current.select(*FILING_COLUMNS, F.col("n_fetches").alias("_n"))
-    new = current_filings(fetches).withColumnRenamed("n_fetches", "_n")
-    both = prior.unionByName(new)
-    others = [c for c in FILING_COLUMNS if c != "accession_no"]
-    return (both.groupBy("accession_no")
-            .agg(F.max_by(F.struct(*others), F.struct("fetched_at", "filing_id")).alias("f"),
-                 F.max("_n").alias("n_fetches"))
-            .select("accession_no", "f.*", "n_fetches"))
+    both = current.select(*FILING_COLUMNS).unionByName(current_filings(fetches).select(*FILING_COLUMNS))
+    counts = fetch_ids.groupBy("accession_no").agg(F.count("*").alias("n_fetches"))
+    return current_filings(both).drop("n_fetches").join(counts, "accession_no")
 
 
 def filing_text_clean(filings: DataFrame) -> DataFrame:

@@ -72,20 +72,27 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     pairs, which a first aggregation reduces to distinct pairs with their
     counts (map-side partial aggregation collapses repeats early), and a
     second per-column aggregation counts the distinct values. Values compare
-    as their text form; numeric columns also count values below zero.
+    as their text form, long texts by their hash, and -0.0 equals 0.0; numeric
+    columns also count values below zero. A table without rows has all its
+    columns, with zeros.
     """
     numeric = (T.DoubleType, T.LongType, T.IntegerType, T.DecimalType, T.FloatType, T.ShortType)
     parts = []
     for name, df in tables.items():
-        cells = []
+        cells, none = [], []
         for f in df.schema.fields:
             is_num = isinstance(f.dataType, numeric)
             neg = (F.col(f.name) < 0) if is_num else F.lit(None).cast("boolean")
-            cells.append(F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast("string").alias("v"),
-                                  neg.alias("neg"), F.lit(is_num).alias("is_num")))
-        pairs = (df.select(F.inline(F.array(*cells)))
+            value = F.when(F.col(f.name) == 0, F.abs(f.name)).otherwise(F.col(f.name)) if is_num else F.col(f.name)
+            text = value.cast("string")
+            cells.append(F.struct(F.lit(f.name).alias("column_name"),
+                                  F.when(F.length(text) > 32, F.md5(text)).otherwise(text).alias("v"),
+                                  neg.alias("neg"), F.lit(is_num).alias("is_num"), F.lit(1).alias("n")))
+            none.append(F.struct(F.lit(f.name), F.lit(None).cast("string"), F.lit(None).cast("boolean"),
+                                 F.lit(is_num), F.lit(0)))
+        pairs = (df.select(F.inline(F.array(*cells))).union(df.sparkSession.range(1).select(F.inline(F.array(*none))))
                  .groupBy("column_name", "v")
-                 .agg(F.count("*").alias("cnt"), F.max("neg").alias("neg"), F.first("is_num").alias("is_num")))
+                 .agg(F.sum("n").alias("cnt"), F.max("neg").alias("neg"), F.first("is_num").alias("is_num")))
         per_column = (pairs.groupBy("column_name")
                       .agg(F.sum("cnt").alias("n_rows"),
                            F.sum(F.when(F.col("v").isNull(), F.col("cnt")).otherwise(0)).alias("n_null"),

@@ -18,7 +18,7 @@ from lakeledger import schemas
 from lakeledger.operators import access, approx, filings, fundamentals, macro, market, monitoring, quality
 from lakeledger.operators import responses as R
 from lakeledger.plans.ingest import DEFAULT_RUN_ID, IngestRun, ingest_all_endpoints, parsed_responses
-from lakeledger.plans.store import TableStore, stage
+from lakeledger.plans.store import TableStore, input_version, stage
 from lakeledger.session import prepare
 from lakeledger.sources import landing
 from lakeledger.sources.tables import Tables
@@ -465,13 +465,14 @@ def entitled_prices(spark: SparkSession, folder: str, grantee: str | None = None
 def ingest_filings(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Upsert fetched filings into the raw filings table (one row per accession) and publish it."""
     t = _tables(spark, folder)
-    store = store or TableStore(spark)
-    prior = store.current("sec_filings_raw")
+    store = store or TableStore.lasting(spark, folder)
     fetches = t.sec_filings
-    table = filings.current_filings(fetches) if prior is None else filings.upsert_filings(prior, fetches)
-    key = fetches.agg(F.max("fetched_at")).first()[0]
-    return store.publish("sec_filings_raw", f"{(key or dt.datetime(1970, 1, 1)).strftime('%Y%m%dT%H%M%S%f')}",
-                         table)
+    version = input_version(fetches)
+    known, prior = store.current("filing_fetches"), store.current("sec_filings_raw")
+    ids = fetches.select("accession_no", "filing_id")
+    ids = store.publish("filing_fetches", version, ids if known is None else ids.union(known).distinct())
+    table = filings.current_filings(fetches) if prior is None else filings.upsert_filings(prior, fetches, ids)
+    return store.publish("sec_filings_raw", version, table)
 
 
 def _current_filings(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,9 +19,11 @@ lineage so a lost executor does not force a recomputation from the raw bodies.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeledger.session import checkpoint_dir, warehouse_dir
 
@@ -64,6 +66,19 @@ def stored_bytes(df: DataFrame) -> int:
     return total
 
 
+def input_version(*tables: DataFrame) -> str:
+    """A short text that changes when a file of these file-backed tables is added, removed or rewritten.
+
+    Only file names, sizes and times are read, and they are reduced in Spark.
+    """
+    m = "_metadata.file_"
+    parts = []
+    for df in tables:
+        files = df.select(F.xxhash64(f"{m}path", f"{m}size", f"{m}modification_time").alias("h")).distinct()
+        parts.append(tuple(files.agg(F.count("h"), F.bit_xor("h")).first()))
+    return hashlib.md5(repr(parts).encode()).hexdigest()[:16]
+
+
 def run_key(run_id: str, loaded_at: dt.datetime) -> str:
     return f"{loaded_at.strftime('%Y%m%dT%H%M%S%f')}-{run_id}"
 
@@ -75,6 +90,12 @@ class TableStore:
         self.spark = spark
         self.root = (root or f"{warehouse_dir(spark)}/lakeledger/{uuid.uuid4().hex}").rstrip("/")
 
+    @classmethod
+    def lasting(cls, spark: SparkSession, folder: str) -> TableStore:
+        """The store that every load from ``folder`` shares, so that each builds on the ones before."""
+        name = hashlib.md5(folder.rstrip("/").encode()).hexdigest()[:16]
+        return cls(spark, f"{warehouse_dir(spark)}/lakeledger/{name}")
+
     def _published(self, table: str, run: str) -> str | None:
         base = f"{self.root}/{table}/run={run}"
         for attempt in _list_dirs(self.spark, base):
@@ -100,7 +121,10 @@ class TableStore:
         fs.createNewFile(p)
 
     def publish(self, table: str, run: str, df: DataFrame) -> DataFrame:
-        """Write and publish ``df`` as the version of ``table`` for ``run`` unless already published."""
+        """Write and publish ``df`` as the version of ``table`` for ``run`` unless already published.
+
+        ``df`` is only computed when it has to be written.
+        """
         path = self._published(table, run)
         if path is None:
             path = self.write_attempt(table, run, df)
@@ -122,10 +146,11 @@ class TableStore:
         return None
 
     def current(self, table: str) -> DataFrame | None:
-        """The latest published version of ``table``, or None when there is none."""
+        """The version of ``table`` that was published last, or None when there is none."""
         runs = [r for r in _list_dirs(self.spark, f"{self.root}/{table}") if r.startswith("run=")]
-        for r in reversed(runs):
-            path = self._published(table, r[len("run="):])
-            if path is not None:
-                return self.spark.read.parquet(path)
-        return None
+        paths = [p for p in (self._published(table, r[len("run="):]) for r in runs) if p is not None]
+        return self.spark.read.parquet(max(paths, key=self._published_at)) if paths else None
+
+    def _published_at(self, path: str) -> tuple[int, str]:
+        fs, p = _fs(self.spark, f"{path}/{PUBLISHED}")
+        return fs.getFileStatus(p).getModificationTime(), path
