@@ -30,6 +30,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges.select("v", "v").distinct())
 
 
+def merge_components(known: DataFrame, links: DataFrame) -> DataFrame:
+    """The components ``known`` (node, component) after more links (a, b) between any nodes.
+
+    Only links between components are followed, so the work depends on what is new.
+    """
+    of = lambda end: known.select(F.col("node").alias(end), F.col("component").alias(f"{end}_in"))
+    between = links.join(of("a"), "a", "left").join(of("b"), "b", "left").select(
+        F.coalesce("a_in", "a").alias("a"), F.coalesce("b_in", "b").alias("b"))
+    moved = connected_components(between)
+    to = moved.select(F.col("node").alias("component"), F.col("component").alias("to"))
+    kept = known.join(to, "component", "left").select("node", F.coalesce("to", "component").alias("component"))
+    return stage(kept.union(moved.join(known, "node", "left_anti").select("node", "component")), "components")
+
+
 def _all_stars(edges: DataFrame) -> bool:
     """Whether every node has one edge to a smaller node, which has none itself, or is such a smallest node."""
     ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")).union(

@@ -16,7 +16,10 @@ components is lost.
 
 *Checks.* Every set has a profile: how many of its n-grams fall into each of ``BINS``
 bins. Two sets share at most the sum of the smaller counts, which rules out most
-candidates before any whole set is read.
+candidates before any whole set is read. Even before that, each set's parity tells for
+``2 * BINS`` bins whether their count is odd: sets differ in at least as many n-grams as
+their parities differ in bits. So documents of one family that are too different to
+link are ruled out while candidates are joined.
 
 Results: a document with fewer than ``WORDS`` words has its whole word sequence as one
 n-gram. One without words (or a null text) has none, and is linked with nothing. A row
@@ -34,7 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeledger.llm.bitfield import broadcast_field, may_hold
-from lakeledger.llm.components import connected_components
+from lakeledger.llm.components import connected_components, merge_components
 from lakeledger.llm.wordhash import BASE, column, hash_words, run_hashes, scramble, small_batches
 from lakeledger.plans.store import stage
 
@@ -47,7 +50,9 @@ MOST_EXTRA = 3
 EARLY_ROUNDS = 2
 BINS = 256
 
-DESCRIBED = ["doc_id", "set_id", "size", "profile", "gram", "times"]
+DESCRIBED = ["doc_id", "set_id", "size", "profile", "parity", "gram", "times"]
+
+PARITY = pa.list_(pa.int64())
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -68,7 +73,7 @@ def document_sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.n
 
 
 def describe(words: int) -> Callable[[Batches], Batches]:
-    """A batch function: (doc_id, set_id, size, profile) of each row, and (gram, times) of n-grams that repeat.
+    """A batch function: (doc_id, set_id, size, profile, parity) of each row, and (gram, times) of n-grams that repeat.
 
     N-grams are counted in lots of bounded size, and those met once in a lot are left
     out; a lot's copies of one set count once.
@@ -79,19 +84,20 @@ def describe(words: int) -> Callable[[Batches], Batches]:
         grams, times = grams[times > 1].view(np.int64), times[times > 1]
         none = lambda kind: pa.nulls(len(grams), kind)
         return pa.RecordBatch.from_arrays(
-            [none(ids), none(pa.int64()), none(pa.int32()), none(pa.binary()), pa.array(grams),
+            [none(ids), none(pa.int64()), none(pa.int32()), none(pa.binary()), none(PARITY), pa.array(grams),
              pa.array(times.astype(np.int64))], DESCRIBED)
 
     def run(batches: Batches) -> Batches:
         lot, seen, held, ids = [], set(), 0, None
         for batch in small_batches(batches):
             ids = column(batch, "doc_id").type
-            keys, sizes, profiles = [], [], []
+            keys, sizes, profiles, parities = [], [], [], []
             for key, own in document_sets(batch, words):
                 keys.append(key)
                 sizes.append(len(own))
-                counts = np.bincount((own >> np.uint64(40)).astype(np.int64) % BINS, minlength=BINS)
-                profiles.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
+                counts = np.bincount((own >> np.uint64(40)).astype(np.int64) % (2 * BINS), minlength=2 * BINS)
+                parities.append(np.packbits((counts & 1).astype(np.uint8)).view(np.int64))
+                profiles.append(np.minimum(counts[:BINS] + counts[BINS:], 255).astype(np.uint8).tobytes())
                 if key not in seen:
                     seen.add(key)
                     lot.append(own)
@@ -99,7 +105,7 @@ def describe(words: int) -> Callable[[Batches], Batches]:
             none = pa.nulls(len(keys), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [column(batch, "doc_id"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int32()),
-                 pa.array(profiles, pa.binary()), none, none], DESCRIBED)
+                 pa.array(profiles, pa.binary()), pa.array(parities, PARITY), none, none], DESCRIBED)
             if held >= COUNTED_AT_ONCE:
                 yield repeated(lot, ids)
                 lot, seen, held = [], set(), 0
@@ -211,7 +217,7 @@ def link_sets(docs: DataFrame, nodes: DataFrame, common: Broadcast, words: int,
     index = stage(index.join(met.select("gram"), "gram").distinct(), "shared-grams")
     sizes = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
-    links = None
+    components = None
     labelled = index.withColumn("label", F.col("set_id"))
     for number in range(EARLY_ROUNDS):
         turn = F.xxhash64("label", F.lit(number)).alias("turn")
@@ -221,18 +227,20 @@ def link_sets(docs: DataFrame, nodes: DataFrame, common: Broadcast, words: int,
                  .groupBy(F.col("set_id").alias("b"), F.col("first.set_id").alias("a")).count()
                  .groupBy("b").agg(F.max(F.struct("count", "a")).alias("best")).select("best.a", "b"))
         found = check_pairs(tries, docs, nodes, words, percent)
-        links = found if links is None else links.union(found)
-        labelled = stage(_label(index, connected_components(links)), "labelled-grams")
+        components = merge_components(components, found) if components else connected_components(found)
+        labelled = stage(_label(index, components), "labelled-grams")
 
     mixed = labelled.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    left = labelled.join(mixed.select("gram"), "gram")
-    right = left.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "size", "need", "label")])
+    left = labelled.join(mixed.select("gram"), "gram").join(nodes.select("set_id", "parity"), "set_id")
+    right = left.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "size", "need", "label", "parity")])
+    differ = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(2 * BINS // 64))
+    near = (100 + percent) * differ <= (100 - percent) * (F.col("size") + F.col("size_b"))
     pairs = (left.join(right, "gram").where((F.col("set_id") < F.col("set_id_b")) & (F.col("label") != F.col("label_b"))
-                                            & sizes(F.col("size"), F.col("size_b")))
+                                            & sizes(F.col("size"), F.col("size_b")) & near)
              .groupBy(F.col("set_id").alias("a"), F.col("set_id_b").alias("b"))
              .agg(F.count("*").alias("matches"), F.min(F.least("need", "need_b")).alias("need"))
              .where("matches >= need").select("a", "b"))
-    return connected_components(links.union(check_pairs(pairs, docs, nodes, words, percent)))
+    return merge_components(components, check_pairs(pairs, docs, nodes, words, percent))
 
 
 def _label(index: DataFrame, components: DataFrame) -> DataFrame:
@@ -248,10 +256,11 @@ def group_near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     ids = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text")
     described = stage(docs.mapInArrow(describe(words), f"doc_id {ids}, set_id long, size int, profile binary, "
-                                                      "gram long, times long"), "gram-sizes")
+                                                      "parity array<long>, gram long, times long"), "gram-sizes")
     rows = described.where("set_id is not null").select("doc_id", "set_id", "size")
     nodes = stage(described.where("size > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("first"), F.first("size").alias("size"), F.first("profile").alias("profile")), "gram-nodes")
+        F.min("doc_id").alias("first"), F.first("size").alias("size"), F.first("profile").alias("profile"),
+        F.first("parity").alias("parity")), "gram-nodes")
     linked = link_sets(docs, nodes, common_grams(described), words, percent).withColumnRenamed("node", "set_id")
     firsts = nodes.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = firsts.groupBy("component").agg(F.min("first").alias("component_id"))
