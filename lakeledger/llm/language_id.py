@@ -6,6 +6,10 @@ encoded with each, and the language with the smallest output wins. Case and
 everything but letters are levelled first, so capitals, tables and noise characters
 don't count.
 
+A dictionary saves about the same number of bytes on any text, so long texts are encoded
+in pieces, each with fresh dictionaries. The sizes of all pieces are added up; the
+margin between languages then doesn't shrink with the length of the text.
+
 A quick pass with one dictionary a language settles most texts. Short texts and
 those with a small margin are measured again with stronger compression, over all
 dictionaries. What is still narrow then is rejected.
@@ -33,6 +37,8 @@ DICTIONARIES = 3
 SNIPPETS = 130
 SNIPPET_CHARS = 500
 QUICK_LEVEL, STRONG_LEVEL = 5, 12
+#: Bytes encoded at a time.
+PIECE = 1 << 14
 #: Texts under so many bytes, or with a quick margin under this, are measured again.
 SHORT_BYTES, SURE = 400, 0.06
 NARROW = 0.01
@@ -83,7 +89,8 @@ class Identifier:
 
     def _compare(self, content: bytes, encoders: list) -> tuple[str, float]:
         """The language with the smallest output, and by what share it beats the next."""
-        sizes = [sum(len(e.compress(content)) for e in own) for own in encoders]
+        pieces = [content[at:at + PIECE] for at in range(0, len(content), PIECE)]
+        sizes = [sum(len(e.compress(piece)) for e in own for piece in pieces) for own in encoders]
         best = min(range(len(sizes)), key=sizes.__getitem__)
         others = sizes[:best] + sizes[best + 1:]
         return self.names[best], 1 - sizes[best] / min(others) if others else 1.0

@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from lakeledger.llm.decontamination import find_overlaps, remove_contaminated
-from lakeledger.llm.language_id import keep_identified, language_report
+from lakeledger.llm.language_id import Identifier, keep_identified, language_report, letters_only
 from lakeledger.llm.main_text import extract_main_text
 from lakeledger.llm.mixing import mix, mix_report
 from lakeledger.llm.preference_chat import format_preferences
@@ -68,6 +68,15 @@ def test_language_of_held_out_texts(spark):
     assert keep_identified(docs).count() == len(rows) + 1
 
 
+def test_language_of_a_very_long_text():
+    vocabularies = {k: prose(80, letters).split() for k, letters in (("aa", "abcdefgh"), ("bb", "efghijkl"))}
+    text = {k: " ".join(RNG.choices(own, k=150_000)) for k, own in vocabularies.items()}
+    model = Identifier([(k, [letters_only(t[-20_000:]).encode()]) for k, t in text.items()])
+    short, long = model.identify(text["aa"][:15_000]), model.identify(text["aa"])
+    assert short[0] == long[0] == "aa" and not long[2]
+    assert long[1] > 0.5 * short[1]
+
+
 def test_nearest_vectors_against_brute_force(spark):
     made = np.random.default_rng(5).normal(size=(600, 16))
     made[40:60] = made[39]
