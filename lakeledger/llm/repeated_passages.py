@@ -1,9 +1,10 @@
 """Removal of passages that repeat across documents.
 
-Texts are cut into sentences (after ``. ! ?`` and at line breaks; overlong ones after
-every ``LONGEST`` words). From every sentence on, the shortest run of at least
-``SENTENCES`` sentences and ``LEAST_WORDS`` words is hashed, and runs with the same
-hash are joined over the whole corpus. The first one stays: that of the smallest
+Texts are cut into sentences (after ``. ! ?`` and at line breaks). Those of more than
+``LONGEST`` words are cut again, before words whose hash is the smallest among their
+neighbours: a passage is then cut at the same words wherever it stands. From every
+sentence on, the shortest run of whole sentences with at least ``LEAST_WORDS`` words is
+hashed, and runs with the same hash are joined over the whole corpus. The first one stays: that of the smallest
 doc_id, then the earliest in the text. Sentences that any other one covers go. A run
 that overlaps its own first occurrence stays too, or a text that repeats one phrase
 would lose all of it.
@@ -26,9 +27,10 @@ from pyspark.sql import types as T
 from lakeledger.llm.wordhash import BASE, Words, column, hash_words, scramble, small_batches
 from lakeledger.plans.store import stage
 
-SENTENCES = 3
 LEAST_WORDS = 20
 LONGEST = 16
+#: Words on either side that decide whether an overlong sentence is cut before a word.
+NEIGHBOURS = 4
 
 
 def sentence_starts(words: Words) -> np.ndarray:
@@ -42,7 +44,14 @@ def sentence_starts(words: Words) -> np.ndarray:
     begins[1:] |= line[1:] > line[:-1]
     begins[words.bounds[:-1][np.diff(words.bounds) > 0]] = True
     index = np.arange(n)
-    since = index - np.maximum.accumulate(np.where(begins, index, 0))
+    edges = np.r_[np.flatnonzero(begins), n]
+    sizes = np.diff(edges)
+    since, size = index - np.repeat(edges[:-1], sizes), np.repeat(sizes, sizes)
+    least = (size > LONGEST) & (since >= NEIGHBOURS) & (since < size - NEIGHBOURS)
+    for k in range(1, NEIGHBOURS + 1):
+        least[k:] &= words.hashes[k:] < words.hashes[:-k]
+        least[:-k] &= words.hashes[:-k] <= words.hashes[k:]
+    since = index - np.maximum.accumulate(np.where(begins | least, index, 0))
     return np.flatnonzero(since % LONGEST == 0)
 
 
@@ -53,7 +62,7 @@ def runs(words: Words) -> tuple[np.ndarray, ...]:
     row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     edges = np.r_[starts, len(words.hashes)]
     first = np.arange(len(starts))
-    end = np.maximum(first + SENTENCES, np.searchsorted(edges, starts + LEAST_WORDS))
+    end = np.searchsorted(edges, starts + LEAST_WORDS)
     whole = end <= bounds[row + 1]
     row, first, end = row[whole], first[whole], end[whole]
     with np.errstate(over="ignore"):

@@ -45,6 +45,17 @@ def test_repeated_passages_stay_once(spark):
     assert 20 <= got[5]["text"].count("Same.") < 60
 
 
+def test_repeats_without_sentence_marks_are_found_at_any_offset(spark):
+    passage = prose(70).replace(".", "")
+    own = [prose(30 + i).replace(".", "") for i in range(8)]
+    docs = spark.createDataFrame([(i, f"{o} {passage} {o[::-1]}") for i, o in enumerate(own)], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in remove_repeats(docs).collect()}
+    assert passage in got[0]
+    for i in range(1, 8):
+        left = set(got[i].split())
+        assert len(left & set(passage.split())) < 45 and set(f"{own[i]} {own[i][::-1]}".split()) <= left
+
+
 def test_benchmark_items_are_found_with_changed_words(spark):
     item = prose(30)
     changed = item.split()
