@@ -32,13 +32,16 @@ TOKEN = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>"
                    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 ATTRIBUTES = re.compile(r"(?:^|\s)(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 HIDDEN = {"script", "style", "noscript", "template", "svg", "iframe", "head", "title", "textarea", "select", "button",
-          "object", "math", "canvas"}
+          "object", "canvas", "annotation", "annotation-xml"}
 #: Elements without markup inside, and where each ends.
 RAW = {tag: re.compile(f"</{tag}(?=[\\s/>])", re.I) for tag in (
     "script", "style", "textarea", "title", "iframe", "noscript")}
 EMPTY = {"br", "hr", "img", "input", "meta", "link", "wbr", "source", "area", "base", "col", "embed", "param", "track"}
 INLINE = {"a", "b", "i", "em", "strong", "span", "u", "s", "small", "sub", "sup", "code", "abbr", "cite", "q", "mark",
-          "time", "font", "big", "kbd", "var", "samp", "tt", "ins", "del", "label", "bdi", "bdo", "dfn", "data", "wbr"}
+          "time", "font", "big", "kbd", "var", "samp", "tt", "ins", "del", "label", "bdi", "bdo", "dfn", "data", "wbr",
+          "math", "semantics", "annotation", "annotation-xml", "mrow", "mi", "mn", "mo", "ms", "mtext", "mspace", "msup",
+          "msub", "msubsup", "mfrac", "msqrt", "mroot", "mover", "munder", "munderover", "mmultiscripts", "mprescripts",
+          "mstyle", "mpadded", "mphantom", "menclose", "merror", "mtable", "mtr", "mtd"}
 CLOSED_BY_BLOCK = {"p"}
 SAME_LEVEL = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
               "th": {"td", "th"}, "option": {"option"}}

@@ -4,8 +4,9 @@ import numpy as np
 
 from lakeledger.llm.decontamination import find_overlaps, remove_contaminated
 from lakeledger.llm.language_id import Identifier, keep_identified, language_report, letters_only
-from lakeledger.llm.main_text import extract_main_text
+from lakeledger.llm.main_text import extract_main_text, fit, main_text
 from lakeledger.llm.mixing import mix, mix_report
+from lakeledger.llm.page_examples import LABELLED_PAGES
 from lakeledger.llm.preference_chat import format_preferences
 from lakeledger.llm.repeated_passages import remove_repeats
 from lakeledger.llm.vector_search import search
@@ -117,6 +118,13 @@ def test_main_text_of_an_unseen_layout(spark):
     assert got == {1: "Cats & dogs\nThey get along, mostly.\nNot always.", 2: "", 3: ""}
 
 
+def test_formulas_stay_in_the_text():
+    """The page is made up."""
+    page = ("<body><main><p>The area is <math><semantics><mrow><mi>a</mi><mo>=</mo><mn>4</mn></mrow>"
+            "<annotation>a{=}4</annotation></semantics></math>, as shown before, and it never changes.</p></main></body>")
+    assert main_text(fit(LABELLED_PAGES), page) == "The area is a=4, as shown before, and it never changes."
+
+
 def test_preferences_share_their_prompt(spark):
     """Chat turns are made up for the test."""
     start = [("user", "Hi"), ("assistant", "Hello <|end|>")]
