@@ -37,7 +37,7 @@ INVERSES = np.cumprod(np.full(BLOCK, pow(BASE, -1, 1 << 64), np.uint64))
 
 
 def _blocks(data: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of at most BLOCK bytes that cut no word; one word may not be longer."""
+    """Ranges of at most BLOCK bytes that cut no word but those longer than that, every BLOCK bytes from their start."""
     at = 0
     while at < len(data):
         end = min(at + BLOCK, len(data))
@@ -67,7 +67,7 @@ class Words(NamedTuple):
 
 
 def hash_words(texts: pa.Array) -> Words:
-    """Hash all words of a column. A null row has none; a single word longer than BLOCK counts as several."""
+    """Hash all words of a column. A null row has none. A word longer than BLOCK is hashed in pieces, combined into one hash."""
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -81,11 +81,18 @@ def hash_words(texts: pa.Array) -> Words:
     hashes, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     with np.errstate(over="ignore"):
         for at, end in _blocks(data, first):
-            first[at] = inside[at]
+            goes_on = inside[at] and not first[at]
             begin = np.flatnonzero(first[at:end])
+            if goes_on:
+                begin = np.r_[0, begin]
             if len(begin):
                 sums = np.add.reduceat(VALUES[data[at:end]] * POWERS[:end - at], begin)
-                hashes.append(scramble(sums * INVERSES[begin]))
+                own = scramble(sums * INVERSES[begin])
+                if goes_on:
+                    hashes[-1][-1:] = scramble(hashes[-1][-1:] * np.uint64(BASE) + own[:1])
+                    own, begin = own[1:], begin[1:]
+            if len(begin):
+                hashes.append(own)
                 starts.append(begin + at)
     starts = np.concatenate(starts)
     inside[:-1] &= ~inside[1:] | first[1:]
