@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeledger.llm import (decontamination, language_id, main_text, mixing, near_copies, personal_data,
-                            repeated_passages, secrets, vector_search)
+from lakeledger.llm import (decontamination, embedding_whitening, language_id, license_scan, main_text, mixing,
+                            near_copies, personal_data, repeated_passages, secrets, target_sampling, vector_search)
 from lakeledger.sources.tables import read_table
 
 
@@ -53,3 +53,18 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every page."""
     return main_text.extract_main_text(read_table(spark, folder, "pages"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on its first four principal components, scaled to variance one."""
+    return embedding_whitening.whiten(read_table(spark, folder, "embeddings"))
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A draw of the documents that are most like the benchmark texts, with every document's weight."""
+    return target_sampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def license_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names."""
+    return license_scan.find_licenses(read_table(spark, folder, "documents"))
