@@ -3,15 +3,15 @@
 All of these are built-in Spark expressions, so they run inside whole-stage
 code generation with no Python in the row path.
 
-JSON objects are parsed as ``map<string,string>``: the map keeps every key in
-document order (repeated keys included) and holds nested objects and arrays as
-their JSON text, which lets one parse answer "is this an object", "which keys
-does it have" and "is this key present but null" at the same time.
+JSON text is parsed once into VARIANT values, which keep their JSON type and all
+digits of a number. An object is then a ``map<string,variant>``, which tells an
+absent name from one that holds null. Names may repeat if the session allows it (see
+``session.prepare``); the last value counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A number: optional sign, digits with an optional fraction (or a bare
@@ -22,40 +22,49 @@ INTEGER_PATTERN = r"^\s*[+-]?\d+\s*$"
 # A calendar date written YYYY-MM-DD.
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
-_STRICT_JSON = {"allowSingleQuotes": "false"}
 
+def json_object(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``: the fields of the JSON object in column ``text``; null unless the text is exactly one object.
 
-def parse_object(text: Column) -> Column:
-    """JSON object text to ``map<string,string>``; null unless ``text`` is a JSON object."""
-    return F.from_json(text, "map<string,string>", _STRICT_JSON)
+    The text is parsed as the only element of an array, since a parser stops after the
+    first value and would overlook what follows it.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]"))).try_cast("array<variant>")
+    return (df.withColumn("_values", whole)
+            .withColumn(out, as_object(F.when(F.size("_values") == 1, F.col("_values")[0]))).drop("_values"))
 
 
-def parse_array(text: Column) -> Column:
-    """JSON array text to ``array<string>`` holding each element's JSON text.
+def as_object(value: Column) -> Column:
+    """A VARIANT as ``map<string,variant>``; null unless it is an object."""
+    return value.try_cast("map<string,variant>")
 
-    Null unless ``text`` is a JSON array (an object is not wrapped into one).
-    """
-    return F.when(F.ltrim(text).startswith("["), F.from_json(text, "array<string>", _STRICT_JSON))
 
+def as_array(value: Column) -> Column:
+    """A VARIANT as ``array<variant>``; null unless it is an array."""
+    return value.try_cast("array<variant>")
 
-def is_object_text(text: Column) -> Column:
-    """True when a nested value (as held in a parsed map) is a JSON object."""
-    return F.coalesce(F.ltrim(text).startswith("{"), F.lit(False))
 
+def as_text(value: Column) -> Column:
+    """The text of a JSON string or number; JSON null is null, and nested values are their JSON text."""
+    return value.cast("string")
 
-def is_array_text(text: Column) -> Column:
-    return F.coalesce(F.ltrim(text).startswith("["), F.lit(False))
+
+def is_string(value: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
 
 
 def has_key(obj: Column, key: str) -> Column:
-    """True when the parsed object holds ``key`` (even with a JSON null value)."""
+    """True when the object holds ``key`` (even with a JSON null value)."""
     return F.coalesce(F.map_contains_key(obj, F.lit(key)), F.lit(False))
 
 
 def field(obj: Column, key: str) -> Column:
-    """Value of ``key`` in a parsed object; when a key repeats, the last one counts."""
-    hits = F.filter(F.map_entries(obj), lambda e: e["key"] == F.lit(key))
-    return F.try_element_at(hits, F.lit(-1))["value"]
+    """The VARIANT value of ``key``; null when it is absent."""
+    return F.try_element_at(obj, F.lit(key))
+
+
+def field_text(obj: Column, key: str) -> Column:
+    return as_text(field(obj, key))
 
 
 def lenient_double(text: Column) -> Column:
@@ -68,10 +77,6 @@ def lenient_decimal(text: Column) -> Column:
     return F.when(text.rlike(NUMBER_PATTERN), F.trim(text).try_cast("decimal(38,6)"))
 
 
-def is_number(text: Column) -> Column:
-    return F.coalesce(text.rlike(NUMBER_PATTERN), F.lit(False))
-
-
 def integer_value(text: Column) -> Column:
     """Integer text to bigint; null when not integer text or out of range."""
     return F.when(text.rlike(INTEGER_PATTERN), F.trim(text).try_cast("bigint"))
@@ -87,11 +92,10 @@ def utc_day(ts: Column) -> Column:
     return F.to_date(ts)
 
 
-def with_payload_variant(df, column: str = "raw_payload", out: str = "payload"):
-    """Add ``out``: the stored JSON payload text as a queryable ``VARIANT``.
+def with_payload_fields(df: DataFrame, column: str = "raw_payload", out: str = "payload") -> DataFrame:
+    """Add ``out``: the top-level fields of a stored JSON payload, such as ``payload['Symbol']``.
 
-    Fields are then read with ``variant_get(payload, '$.Field', 'type')``; the
-    text column stays the stored form (a variant cannot be grouped or compared).
-    Text that is not valid JSON becomes null.
+    Values are VARIANT, so ``variant_get(payload['Officers'], '$[0].name', 'string')`` reads what is
+    nested. The text column stays the stored form, since a VARIANT cannot be grouped or compared.
     """
-    return df.withColumn(out, F.try_parse_json(F.col(column)))
+    return json_object(df, column, out)

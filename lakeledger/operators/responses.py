@@ -1,11 +1,10 @@
 """Validate, classify and flatten landed API responses.
 
 ``parse_responses`` turns each landed response into one row holding its load
-status, notice message, loadable row count and its typed rows as an array, all
-in a single projection: the body is parsed once, per-response checks
-(``exists``/``forall`` over the parsed bars or reports) need no shuffle, and
-the four endpoint kinds share one scan. The flatteners then ``inline`` the
-arrays of the responses whose status is ``ok``.
+status, notice message, loadable row count and its typed rows as an array. The
+body is parsed once, into VARIANT values that keep their JSON types, and the
+checks over its bars or reports need no shuffle. The flatteners then ``inline``
+the arrays of the responses whose status is ``ok``.
 
 Status rules, the first that applies wins:
 no_response, http_error, malformed, information, note, bad_shape, empty,
@@ -14,14 +13,17 @@ bad_value, duplicate_key, ok.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeledger.functions.parsing import (
-    field, has_key, integer_value, is_object_text, iso_date,
-    lenient_decimal, lenient_double, parse_array, parse_object,
+    as_array, as_object, field, field_text, has_key, integer_value, is_string, iso_date, json_object,
+    lenient_decimal, lenient_double,
 )
 from lakeledger.schemas import INCOME_AMOUNTS
+from lakeledger.session import prepare
 
 PRICES = "TIME_SERIES_DAILY"
 OVERVIEW = "OVERVIEW"
@@ -29,10 +31,28 @@ INCOME = "INCOME_STATEMENT"
 INDICATOR_ENDPOINTS = ("REAL_GDP", "CPI", "UNEMPLOYMENT")
 
 SERIES_KEY = "Time Series (Daily)"
-# Bar fields, in the order they map to open, high, low, close and volume.
-BAR_FIELDS = ("1. open", "2. high", "3. low", "4. close", "5. volume")
 PRICE_COLUMNS = ("open_price", "high_price", "low_price", "close_price")
 
+
+class BarShape(NamedTuple):
+    """The fields that each bar of a price series must have, by the column they become.
+
+    Prices may be null; a volume may not.
+    """
+
+    prices: dict[str, str]
+    volumes: dict[str, str]
+
+    @property
+    def fields(self) -> tuple[str, ...]:
+        return (*self.prices.values(), *self.volumes.values())
+
+
+DAILY_BARS = BarShape(dict(zip(PRICE_COLUMNS, ("1. open", "2. high", "3. low", "4. close"))), {"volume": "5. volume"})
+#: Bars of the endpoint that also reports dividends and splits.
+ADJUSTED_BARS = BarShape({"close_price": "4. close", "dividend_amount": "7. dividend amount",
+                          "split_coefficient": "8. split coefficient"}, {})
+
 # Overview response fields and the columns they map to, in column order.
 OVERVIEW_TEXT = (
     ("Symbol", "symbol"), ("AssetType", "asset_type"), ("Name", "company_name"), ("CIK", "cik"),
@@ -51,7 +71,7 @@ INCOME_FIELDS = (
 )
 
 # Field names the loaders map, per inspected object; everything else is drift.
-MAPPED_BAR_FIELDS = BAR_FIELDS
+MAPPED_BAR_FIELDS = DAILY_BARS.fields
 MAPPED_OVERVIEW_FIELDS = tuple(k for k, _ in OVERVIEW_TEXT) + ("LatestQuarter", "MarketCapitalization") + tuple(
     k for k, _ in OVERVIEW_DOUBLES)
 MAPPED_REPORT_FIELDS = ("fiscalDateEnding", "reportedCurrency") + INCOME_FIELDS
@@ -65,59 +85,55 @@ def _is(endpoint: Column, *names: str) -> Column:
     return endpoint.isin(*names) if len(names) > 1 else endpoint == names[0]
 
 
-def _bar_fields(x: Column) -> Column:
-    """A bar's key, object, raw field texts (last occurrence wins) and key checks."""
-    key, bar = x["k"], x["v"]
-    present = F.coalesce(bar.isNotNull(), F.lit(False))
-    for f in BAR_FIELDS:
-        present = present & has_key(bar, f)
-    return F.struct(key.alias("k"), bar.alias("v"), present.alias("present"),
-                    F.when(key != "", iso_date(key)).alias("date"),
-                    *[field(bar, f).alias(f"f{i}") for i, f in enumerate(BAR_FIELDS)])
-
-
-def _bar_typed(x: Column) -> Column:
-    return F.struct(x["k"].alias("k"), x["v"].alias("v"), x["present"].alias("present"), x["date"].alias("date"),
-                    *[x[f"f{i}"].isNull().alias(f"n{i}") for i in range(4)],
-                    *[lenient_double(x[f"f{i}"]).alias(c) for i, c in enumerate(PRICE_COLUMNS)],
-                    integer_value(x["f4"]).alias("volume"))
-
-
-def _bar(x: Column) -> Column:
-    """Typed bar row; ``valid`` is false when a field is missing or a value is not a number."""
-    valid = x["present"] & x["volume"].isNotNull() & ((x["k"] == "") | x["date"].isNotNull())
-    for i, c in enumerate(PRICE_COLUMNS):
-        valid = valid & (x[f"n{i}"] | x[c].isNotNull())
-    return F.struct(
-        x["date"].alias("trade_date"),
-        *[x[c].alias(c) for c in PRICE_COLUMNS],
-        x["volume"].alias("volume"),
-        valid.alias("valid"),
-        F.when(x["k"] == "", F.to_json(x["v"])).alias("element"),
-    )
+def _bar_texts(shape: BarShape):
+    """Reads a map entry: its date, whether all fields are there, and each field's text."""
+    def read(entry: Column) -> Column:
+        bar = as_object(entry["value"])
+        return F.struct(
+            entry["key"].alias("key"), F.when(entry["key"] == "", F.to_json(entry["value"])).alias("element"),
+            F.coalesce(F.forall(F.array(*map(F.lit, shape.fields)), lambda f: F.map_contains_key(bar, f)), F.lit(False))
+            .alias("complete"),
+            *[field_text(bar, name).alias(column) for column, name in {**shape.prices, **shape.volumes}.items()])
+    return read
+
+
+def _bar(shape: BarShape):
+    """Types a bar; ``valid`` is false when a field is missing or a value is not a number."""
+    def read(x: Column) -> Column:
+        date = iso_date(x["key"])
+        prices = {c: lenient_double(x[c]) for c in shape.prices}
+        volumes = {c: integer_value(x[c]) for c in shape.volumes}
+        valid = x["complete"] & ((x["key"] == "") | date.isNotNull())
+        for c, value in prices.items():
+            valid = valid & (x[c].isNull() | value.isNotNull())
+        for value in volumes.values():
+            valid = valid & value.isNotNull()
+        return F.struct(date.alias("trade_date"), *[v.alias(c) for c, v in {**prices, **volumes}.items()],
+                        valid.alias("valid"), x["element"].alias("element"))
+    return read
 
 
 def _report(x: Column) -> Column:
     obj = x["obj"]
     return F.struct(
         x["report_type"].alias("report_type"),
-        iso_date(field(obj, "fiscalDateEnding")).alias("fiscal_date_ending"),
-        field(obj, "reportedCurrency").alias("reported_currency"),
-        *[lenient_decimal(field(obj, f)).alias(c) for f, c in zip(INCOME_FIELDS, INCOME_AMOUNTS)],
+        iso_date(field_text(obj, "fiscalDateEnding")).alias("fiscal_date_ending"),
+        field_text(obj, "reportedCurrency").alias("reported_currency"),
+        *[lenient_decimal(field_text(obj, f)).alias(c) for f, c in zip(INCOME_FIELDS, INCOME_AMOUNTS)],
         x["element"].alias("raw_payload"),
     )
 
 
 def _observation(x: Column) -> Column:
     return F.struct(
-        iso_date(field(x["obj"], "date")).alias("observation_date"),
-        lenient_double(field(x["obj"], "value")).alias("observation_value"),
+        iso_date(field_text(x["obj"], "date")).alias("observation_date"),
+        lenient_double(field_text(x["obj"], "value")).alias("observation_value"),
         x["element"].alias("raw_payload"),
     )
 
 
 def _tag(kind: str):
-    return lambda e: F.struct(F.lit(kind).alias("report_type"), e.alias("element"), parse_object(e).alias("obj"))
+    return lambda e: F.struct(F.lit(kind).alias("report_type"), F.to_json(e).alias("element"), as_object(e).alias("obj"))
 
 
 def _keys(m: Column) -> Column:
@@ -131,7 +147,7 @@ def _except(names: Column, mapped: tuple[str, ...]) -> Column:
 def _unmapped(is_prices: Column, is_overview: Column, is_income: Column, is_indicator: Column) -> Column:
     """Distinct field names of the inspected objects that no column maps."""
     o = F.col("_obj")
-    return (F.when(is_prices, _except(F.flatten(F.transform("_entries", lambda e: _keys(e["value"]))),
+    return (F.when(is_prices, _except(F.flatten(F.transform("_entries", lambda e: _keys(as_object(e["value"])))),
                                       MAPPED_BAR_FIELDS))
             .when(is_overview, _except(_keys(o), MAPPED_OVERVIEW_FIELDS))
             .when(is_income, _except(F.flatten(F.transform("_tagged", lambda x: _keys(x["obj"]))),
@@ -146,69 +162,59 @@ def _repeats(keys: Column) -> Column:
     return F.size(F.array_distinct(present)) < F.size(present)
 
 
-def parse_responses(landed: DataFrame) -> DataFrame:
+def parse_responses(landed: DataFrame, shape: BarShape = DAILY_BARS) -> DataFrame:
     """Classify and flatten every landed response (see module doc).
 
     Input: ``landed_responses`` rows. Output, one row per request: request
     columns, ``status``, ``message``, ``n_rows`` and per-endpoint payload
     columns ``bars``, ``overview``, ``ticker``, ``reports``, ``unit``,
-    ``observations`` (null for other endpoints).
+    ``observations`` (null for other endpoints). ``shape`` names the fields
+    that bars must have. Of a repeated JSON name the last value counts.
 
     Intermediate values are staged as columns of successive projections:
     inside a lambda, an outer expression would be evaluated again for every
     array element, and common subexpressions are not shared there.
     """
+    prepare(landed.sparkSession)
     ep = F.col("endpoint")
     is_prices, is_overview = _is(ep, PRICES), _is(ep, OVERVIEW)
     is_income, is_indicator = _is(ep, INCOME), _is(ep, *INDICATOR_ENDPOINTS)
-    strict = {"allowSingleQuotes": "false"}
 
-    s1 = landed.select("*", parse_object(F.col("body")).alias("_obj"))
+    s1 = json_object(landed, "body", "_obj")
     o = F.col("_obj")
     s2 = s1.select(
         "*",
-        F.when(is_prices, field(o, SERIES_KEY)).alias("_series_text"),
-        F.when(is_income, F.concat(F.transform(parse_array(field(o, "annualReports")), _tag("ANNUAL")),
-                                   F.transform(parse_array(field(o, "quarterlyReports")), _tag("QUARTERLY"))))
+        F.when(is_prices, as_object(field(o, SERIES_KEY))).alias("_series"),
+        F.when(is_income, F.concat(F.transform(as_array(field(o, "annualReports")), _tag("ANNUAL")),
+                                   F.transform(as_array(field(o, "quarterlyReports")), _tag("QUARTERLY"))))
         .alias("_tagged"),
-        F.when(is_indicator, F.transform(parse_array(field(o, "data")),
-                                         lambda e: F.struct(e.alias("element"), parse_object(e).alias("obj"))))
-        .alias("_data"),
+        F.when(is_indicator, F.transform(as_array(field(o, "data")), _tag("OBSERVATION"))).alias("_data"),
     )
-    s3 = s2.select("*", F.from_json(F.col("_series_text"), "map<string,map<string,string>>", strict)
-                   .alias("_series"))
-    s4 = s3.select("*", F.map_entries(F.col("_series")).alias("_entries"))
-    s5 = s4.select("*", F.array_sort(F.transform(
-        F.col("_entries"), lambda e, i: F.struct(e["key"].alias("k"), i.alias("p")))).alias("_order"))
-    order, entries = F.col("_order"), F.col("_entries")
-    last_of_key = F.filter(order, lambda x, i: (i == F.size(order) - 1)
-                           | (F.try_element_at(order, i + 2)["k"] != x["k"]))
+    s3 = s2.select("*", F.map_entries("_series").alias("_entries"))
+    s4 = s3.select("*", F.transform("_entries", _bar_texts(shape)).alias("_bar_texts"))
     overview = F.struct(
-        *[field(o, k).alias(c) for k, c in OVERVIEW_TEXT],
-        iso_date(field(o, "LatestQuarter")).alias("latest_quarter"),
-        lenient_decimal(field(o, "MarketCapitalization")).alias("market_capitalization"),
-        *[lenient_double(field(o, k)).alias(c) for k, c in OVERVIEW_DOUBLES],
+        *[field_text(o, k).alias(c) for k, c in OVERVIEW_TEXT],
+        iso_date(field_text(o, "LatestQuarter")).alias("latest_quarter"),
+        lenient_decimal(field_text(o, "MarketCapitalization")).alias("market_capitalization"),
+        *[lenient_double(field_text(o, k)).alias(c) for k, c in OVERVIEW_DOUBLES],
         F.col("body").alias("raw_payload"),
     )
-    raw_bars = F.transform(last_of_key, lambda x: F.struct(
-        x["k"].alias("k"), F.element_at(entries, x["p"] + 1)["value"].alias("v")))
-    s5b = s5.select("*", F.transform(F.transform(raw_bars, _bar_fields), _bar_typed).alias("_typed_bars"))
-    s6 = s5b.select(
+    s6 = s4.select(
         "*",
-        F.transform("_typed_bars", _bar).alias("bars"),
+        F.transform("_bar_texts", _bar(shape)).alias("bars"),
         F.when(is_overview, overview).alias("overview"),
-        F.when(is_income, F.when(has_key(o, "symbol"), field(o, "symbol")).otherwise(F.col("entity")))
+        F.when(is_income, F.when(has_key(o, "symbol"), field_text(o, "symbol")).otherwise(F.col("entity")))
         .alias("ticker"),
         F.transform("_tagged", _report).alias("reports"),
-        F.when(is_indicator, F.coalesce(F.nullif(field(o, "unit"), F.lit("")), F.lit("UNKNOWN"))).alias("unit"),
+        F.when(is_indicator, F.coalesce(F.nullif(field_text(o, "unit"), F.lit("")), F.lit("UNKNOWN"))).alias("unit"),
         F.transform("_data", _observation).alias("observations"),
         _unmapped(is_prices, is_overview, is_income, is_indicator).alias("unmapped"),
     )
     b, r, obs = F.col("bars"), F.col("reports"), F.col("observations")
 
     shape_ok = (
-        F.when(is_prices, has_key(o, SERIES_KEY) & is_object_text(F.col("_series_text")))
-        .when(is_overview, F.coalesce(F.length(F.col("overview.symbol")) > 0, F.lit(False)))
+        F.when(is_prices, F.col("_series").isNotNull())
+        .when(is_overview, is_string(field(o, "Symbol")) & (F.col("overview.symbol") != ""))
         .when(is_income, r.isNotNull())
         .when(is_indicator, obs.isNotNull())
         .otherwise(F.lit(False))
@@ -216,7 +222,7 @@ def parse_responses(landed: DataFrame) -> DataFrame:
     empty = (F.when(is_prices, F.coalesce(F.size("_series") == 0, F.lit(False)))
              .when(is_indicator, F.coalesce(F.size(obs) == 0, F.lit(False)))
              .otherwise(F.lit(False)))
-    bad_value = F.when(is_prices, F.col("_series").isNull() | F.exists(b, lambda x: ~x["valid"])).otherwise(F.lit(False))
+    bad_value = F.when(is_prices, F.exists(b, lambda x: ~x["valid"])).otherwise(F.lit(False))
     income_keys = F.transform(r, lambda x: F.when(x["fiscal_date_ending"].isNotNull(),
                                                   F.struct(x["report_type"], x["fiscal_date_ending"])))
     duplicate = (F.when(is_income, F.col("ticker").isNotNull() & _repeats(income_keys))
@@ -242,8 +248,8 @@ def parse_responses(landed: DataFrame) -> DataFrame:
 
     classified = s6.select("*", status.alias("status"))
     st = F.col("status")
-    message = (F.when(st == "information", field(o, "Information"))
-               .when(st == "note", field(o, "Note")))
+    message = (F.when(st == "information", field_text(o, "Information"))
+               .when(st == "note", field_text(o, "Note")))
     return classified.select(
         "seq", "run_id", "endpoint", "entity", "interval", "output_size", "requested_at",
         "http_status", "received_at", "attempts", "status",

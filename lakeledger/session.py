@@ -11,11 +11,12 @@ from pyspark.sql import SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the settings every job assumes: UTC session time and AQE."""
+    """Pin the settings every job assumes: UTC session time, AQE, and JSON names that may repeat."""
     conf = spark.conf
     if conf.get("spark.sql.session.timeZone") != "UTC":
         conf.set("spark.sql.session.timeZone", "UTC")
     conf.set("spark.sql.adaptive.enabled", "true")
+    conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

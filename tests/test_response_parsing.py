@@ -147,11 +147,34 @@ def test_lenient_numbers(spark, text, expected):
     assert got == expected
 
 
-def test_payload_is_queryable_as_variant(spark):
-    from lakeledger.functions.parsing import with_payload_variant
-    body = json.dumps({"Symbol": "AAA", "Description": "Café & co", "Unmapped": {"a": [1, 2]}})
+def test_stored_payload_is_queryable(spark):
+    from lakeledger.functions.parsing import with_payload_fields
+    body = '{"Symbol": "AAA", "Description": "Café & co", "Own": {"a": [1, 2]}, "Own": {"a": [3, 4]}}'
     parsed = R.parse_responses(_landed(spark, [("OVERVIEW", "AAA", None, 200, body)]))
-    v = with_payload_variant(R.project_company_overview(parsed)).select(
-        F.variant_get("payload", "$.Unmapped.a[1]", "int").alias("a1"),
-        F.variant_get("payload", "$.Description", "string").alias("d")).first()
-    assert (v.a1, v.d) == (2, "Café & co")
+    with_payload_fields(R.project_company_overview(parsed)).createOrReplaceTempView("overviews")
+    v = spark.sql("SELECT variant_get(payload['Own'], '$.a[1]', 'int') a1, string(payload['Description']) d FROM overviews")
+    assert [tuple(r) for r in v.collect()] == [(4, "Café & co")]
+
+
+def test_json_types_are_told_apart(spark):
+    """Values of another JSON type than the field's: made up for the test."""
+    rows = _parse(spark, [
+        ("OVERVIEW", "A", None, 200, '{"Symbol": 5}'),
+        ("INCOME_STATEMENT", "A", None, 200, '{"annualReports": "[]", "quarterlyReports": []}'),
+        ("TIME_SERIES_DAILY", "A", None, 200, '{"Time Series (Daily)": "{}"}'),
+        ("CPI", "CPI", "monthly", 200, '{"data": {"date": "2024-01-01"}}'),
+        ("OVERVIEW", "A", None, 200, '{"Symbol": "A"} trailing'),
+        ("OVERVIEW", "A", None, 200, '{"Symbol": "A"}, {"Symbol": "B"}')])
+    assert [r["status"] for r in rows] == ["bad_shape"] * 4 + ["malformed"] * 2
+
+
+def test_unquoted_amounts_keep_their_digits(spark):
+    body = '{"Symbol": "A", "MarketCapitalization": 12345678901234567890.123456, "EPS": -1.5}'
+    r = R.project_company_overview(R.parse_responses(_landed(spark, [("OVERVIEW", "A", None, 200, body)]))).first()
+    assert (str(r.market_capitalization), r.eps) == ("12345678901234567890.123456", -1.5)
+
+
+def test_rejected_bar_keeps_its_json_types(spark):
+    bar = {"1. open": 10.5, "2. high": "11", "3. low": 9, "4. close": None, "5. volume": 1200, "note": {"x": [1, "1"]}}
+    parsed = R.parse_responses(_landed(spark, [("TIME_SERIES_DAILY", "A", None, 200, bars(("", bar)))]))
+    assert [json.loads(r.element) for r in R.rejected_rows(parsed).collect()] == [bar]
