@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeledger.functions.text import collapse_space, html_to_text, terms
 
@@ -167,31 +168,34 @@ def approx_filing_retrieval(chunks: DataFrame, queries: DataFrame, k: int = TOP_
     return top.join(safe, "query_id", "left_semi").unionByName(exact)
 
 
+#: A text-embedding model: one vector for each text of a batch.
+Embed = Callable[[Sequence[str]], Sequence[Sequence[float]]]
+
+
 def hashed_embeddings(chunks: DataFrame, dims: int = 256) -> DataFrame:
-    """Embed chunks with feature hashing of their terms, L2-normalized (JVM-side)."""
+    """The chunks with ``embedding``: feature hashing of their terms, L2-normalized (JVM-side)."""
     from pyspark.ml.feature import HashingTF, Normalizer
     from pyspark.ml.functions import vector_to_array
-    t = chunks.select("accession_no", "chunk_index", terms(F.col("chunk_text")).alias("_terms"))
+    t = chunks.withColumn("_terms", terms(F.col("chunk_text")))
     tf = HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=dims).transform(t)
     norm = Normalizer(inputCol="_tf", outputCol="_v", p=2.0).transform(tf)
-    return norm.select("accession_no", "chunk_index", vector_to_array("_v", "float32").alias("embedding"))
+    return norm.select(*chunks.columns, vector_to_array("_v", "float32").alias("embedding"))
 
 
-def model_embeddings(chunks: DataFrame, embed: Callable[[Sequence[str]], Sequence[Sequence[float]]]) -> DataFrame:
-    """Embed chunks with a supplied text-embedding model, batch by batch over Arrow.
+def embed_chunks(chunks: DataFrame, embed: Embed | None = None) -> DataFrame:
+    """The chunks with ``embedding``: their vectors by the model ``embed``, or hashed terms without one.
 
-    ``embed`` maps a list of texts to one vector each; it is called once per
-    Arrow batch inside the executors, so the model loads once per worker.
+    The model is called once per Arrow batch inside the executors, so it loads once per worker.
     """
-    import pandas as pd
+    if embed is None:
+        return hashed_embeddings(chunks)
 
     def run(batches):
         for pdf in batches:
-            vecs = embed(list(pdf["chunk_text"]))
-            yield pd.DataFrame({"accession_no": pdf["accession_no"], "chunk_index": pdf["chunk_index"],
-                                "embedding": [list(map(float, v)) for v in vecs]})
-    return chunks.select("accession_no", "chunk_index", "chunk_text").mapInPandas(
-        run, "accession_no string, chunk_index int, embedding array<float>")
+            yield pdf.assign(embedding=[list(map(float, v)) for v in embed(list(pdf["chunk_text"]))])
+
+    schema = T.StructType([*chunks.schema.fields, T.StructField("embedding", T.ArrayType(T.FloatType()))])
+    return chunks.mapInPandas(run, schema)
 
 
 CELL_NUMBER = r"^\(?[+-]?(\d+\.?\d*|\.\d+)\)?$"

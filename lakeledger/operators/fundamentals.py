@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeledger.functions.parsing import field_text, lenient_double, with_payload_fields
 from lakeledger.operators.market import normalize_symbol
 
 STATEMENT_KEYS = ("ticker", "fiscal_date_ending", "report_type")
@@ -128,6 +129,25 @@ def company_profiles(overview: DataFrame, statements: DataFrame, clean: DataFram
                     "last_close", *extra))
 
 
+def payload_valuation_ratios(overview: DataFrame, clean: DataFrame) -> DataFrame:
+    """Price-to-book, dividend yield and implied market value of each profiled company.
+
+    Book value, dividend and shares outstanding have no column of their own; they are read from
+    the stored payload, where they are JSON text or numbers.
+    """
+    number = lambda name: lenient_double(field_text(F.col("payload"), name))
+    rows = with_payload_fields(current_overviews(overview).select("symbol", "raw_payload")).select(
+        "symbol", number("BookValue").alias("book_value"), number("DividendPerShare").alias("dividend_per_share"),
+        number("SharesOutstanding").alias("shares_outstanding"))
+    close = latest_close(clean).select(F.col("ticker").alias("symbol"), "last_close")
+    price = F.col("last_close")
+    return rows.join(close, "symbol", "left").select(
+        "symbol", "last_close", "book_value", "dividend_per_share", "shares_outstanding",
+        F.when(F.col("book_value") > 0, price / F.col("book_value")).alias("price_to_book"),
+        F.when(price != 0, F.col("dividend_per_share") / price).alias("dividend_yield"),
+        (price * F.col("shares_outstanding")).alias("implied_market_cap"))
+
+
 def sector_rollup(profiles: DataFrame) -> DataFrame:
     """Counts and exact sums by sector and industry, with sector subtotals and a grand total."""
     g = F.grouping_id("sector", "industry")

@@ -69,6 +69,20 @@ def daily_returns(clean: DataFrame) -> DataFrame:
         "daily_return", F.col("close_price") / F.col("prev_close") - 1)
 
 
+def adjusted_daily_returns(bars: DataFrame) -> DataFrame:
+    """Close-to-close returns as a holder had them, through splits and dividends.
+
+    ``bars`` are those of the endpoint that reports both: seq, ticker, trade_date, close_price,
+    dividend_amount and split_coefficient. The highest seq wins a ticker's day.
+    """
+    rows = bars.where(F.col("trade_date").isNotNull()).withColumn("ticker", normalize_symbol("ticker"))
+    rows = last_wins(rows, ["ticker", "trade_date"]).drop("seq").withColumn(
+        "prev_close", F.lag("close_price").over(_by_ticker()))
+    worth = F.col("split_coefficient") * (F.col("close_price") + F.col("dividend_amount"))
+    return rows.select("ticker", "trade_date", "close_price", "dividend_amount", "split_coefficient", "prev_close",
+                       F.when(F.col("prev_close") != 0, worth / F.col("prev_close") - 1).alias("adjusted_return"))
+
+
 def moving_averages(clean: DataFrame) -> DataFrame:
     """20- and 50-bar simple moving averages of the close (null until enough bars)."""
     def sma(n: int) -> Column:

@@ -5,6 +5,8 @@ interval conflicts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,6 +101,75 @@ def late_arrivals(requests: DataFrame, responses: DataFrame) -> DataFrame:
             .where(F.col("n_late") > 0))
 
 
+def entity_coverage_daily(asked: DataFrame, requests: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Per UTC day and endpoint, the share of tracked entities with an ok response that landed that day.
+
+    ``asked`` are the requests of the active tracked rows, each with its ``added_at``. An entity counts from
+    the day it was first added. Counts run over the calendar, so no row is made for each entity and day.
+    """
+    pairs = (asked.where(F.col("endpoint").isNotNull())
+             .groupBy(normalize_symbol("entity").alias("entity"), "endpoint")
+             .agg(utc_day(F.min("added_at")).alias("since")))
+    span = requests.agg(utc_day(F.min("requested_at")).alias("a"), utc_day(F.max("requested_at")).alias("b")).first()
+    first, last = F.lit(span.a).cast("date"), F.lit(span.b).cast("date")
+    added = (pairs.groupBy("endpoint", F.greatest("since", first).alias("day")).agg(F.count("*").alias("n_added")))
+    days = pairs.select("endpoint").distinct().select("endpoint", F.explode(F.sequence(first, last)).alias("day"))
+    upto = Window.partitionBy("endpoint").orderBy("day")
+    tracked = days.join(added, ["endpoint", "day"], "left").withColumn("n_tracked", F.sum("n_added").over(upto))
+
+    ok = (parsed.where(F.col("status") == "ok")
+          .select(normalize_symbol("entity").alias("entity"), "endpoint", utc_day(F.col("received_at")).alias("day"))
+          .distinct().join(pairs, ["entity", "endpoint"]).where(F.col("since") <= F.col("day"))
+          .groupBy("endpoint", "day").agg(F.count("*").alias("n_ok")))
+    n_ok = F.coalesce("n_ok", F.lit(0)).cast("bigint")
+    return (tracked.where(F.col("n_tracked") > 0).join(ok, ["endpoint", "day"], "left")
+            .select("day", "endpoint", "n_tracked", n_ok.alias("n_ok"), (n_ok / F.col("n_tracked")).alias("coverage")))
+
+
+def exact_percentiles(values: DataFrame, keys: Sequence[str], value: str, shares: Sequence[float], coarse: int) -> DataFrame:
+    """Exact, linearly interpolated percentiles of a whole-number column per group, however large the group.
+
+    Equal values are counted first. The counts of steps of ``coarse`` give the step in which each wanted
+    rank lies, and only values in these steps are numbered one by one. So a task orders at most the distinct
+    steps of a group, or the ``coarse`` values of a step. Columns: keys, ``n`` and ``percentiles`` (an array).
+    """
+    keys = list(keys)
+    counts = (values.groupBy(*keys, F.col(value).alias("v")).agg(F.count("*").alias("c"))
+              .withColumn("step", F.floor(F.col("v") / coarse)))
+    upto = lambda *by: Window.partitionBy(*by[:-1]).orderBy(by[-1])
+    position = lambda p: F.lit(p) * (F.col("n") - 1)
+    ranks = F.array_distinct(F.array(*[f(position(p)).cast("bigint") for p in shares for f in (F.floor, F.ceil)]))
+    within = lambda: F.filter("ranks", lambda r: (r >= F.col("before")) & (r < F.col("before") + F.col("c")))
+
+    steps = counts.groupBy(*keys, "step").agg(F.sum("c").alias("c"))
+    steps = (steps.withColumn("before", F.sum("c").over(upto(*keys, "step")) - F.col("c"))
+             .withColumn("n", F.sum("c").over(Window.partitionBy(*keys))).withColumn("ranks", ranks)
+             .withColumn("ranks", within()).where(F.size("ranks") > 0)
+             .select(*keys, "step", "n", "ranks", F.col("before").alias("step_before")))
+    hits = (counts.join(steps, [*keys, "step"])
+            .withColumn("before", F.col("step_before") + F.sum("c").over(upto(*keys, "step", "v")) - F.col("c"))
+            .select(*keys, "n", "v", F.explode(within()).alias("rank")))
+    found = hits.groupBy(*keys, "n").agg(F.map_from_entries(F.collect_list(F.struct("rank", "v"))).alias("at"))
+
+    def between(p: float):
+        low, high = (F.col("at")[f(position(p)).cast("bigint")] for f in (F.floor, F.ceil))
+        return low + (high - low) * (position(p) - F.floor(position(p)))
+
+    return found.select(*keys, "n", F.array(*map(between, shares)).alias("percentiles"))
+
+
+def response_latency_percentiles(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Landing delay of the responses that count, per endpoint and request day: 50th, 95th and 99th percentile."""
+    counted = responses.groupBy("seq").agg(F.max("received_at").alias("received_at"))
+    delays = requests.join(counted, "seq").select(
+        "endpoint", utc_day(F.col("requested_at")).alias("request_day"),
+        (F.unix_micros("received_at") - F.unix_micros("requested_at")).alias("delay"))
+    found = exact_percentiles(delays, ["endpoint", "request_day"], "delay", (0.5, 0.95, 0.99), 1_000_000)
+    seconds = lambda i: F.col("percentiles")[i] / 1_000_000
+    return found.select("endpoint", "request_day", F.col("n").alias("n_responses"), seconds(0).alias("p50_seconds"),
+                        seconds(1).alias("p95_seconds"), seconds(2).alias("p99_seconds"))
+
+
 def payload_field_drift(parsed: DataFrame) -> DataFrame:
     """Unmapped field names per endpoint: responses holding each, and the first seq."""
     return (parsed.where((F.col("status") == "ok") & (F.size("unmapped") > 0))

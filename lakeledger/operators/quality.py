@@ -65,6 +65,36 @@ def duplicate_sample(tables: Mapping[str, DataFrame], size: int = SAMPLE_SIZE) -
     return out
 
 
+def surplus_rows(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that must leave ``table`` so that every key is complete and stored once.
+
+    Those are rows with a null key part, and of several rows with one key all but one with the latest
+    ``loaded_at``. ``table`` has a column ``row_id``, different in each row; the result has the table's
+    columns, ``reason`` and ``kept_loaded_at``. Only row ids are compared, so a key with very many rows
+    is never gathered in one place.
+    """
+    keys = list(keys)
+    complete = F.lit(True)
+    for k in keys:
+        complete = complete & F.col(k).isNotNull()
+    staying = (table.where(complete).groupBy(*keys)
+               .agg(F.count("*").alias("n"), F.max("loaded_at").alias("kept_loaded_at"),
+                    F.max_by("row_id", F.struct("loaded_at", "row_id")).alias("kept_id"))
+               .where(F.col("n") > 1).drop("n"))
+    repeated = table.join(staying, keys).where(F.col("row_id") != F.col("kept_id"))
+    incomplete = table.where(~complete).withColumn("kept_loaded_at", F.lit(None).cast("timestamp"))
+    return (repeated.select(*table.columns, F.lit("duplicate_key").alias("reason"), "kept_loaded_at")
+            .unionByName(incomplete.withColumn("reason", F.lit("null_key"))))
+
+
+def removal_report(removed: DataFrame, keys: Sequence[str], table_name: str) -> DataFrame:
+    """Per key that lost rows: why, how many, and when the staying row was loaded."""
+    counted = removed.groupBy(*keys, "reason").agg(F.count("*").alias("n_removed"),
+                                                   F.first("kept_loaded_at").alias("kept_loaded_at"))
+    return counted.select(F.lit(table_name).alias("table_name"), _key_json(counted, keys).alias("key_json"),
+                          "reason", "n_removed", "kept_loaded_at")
+
+
 def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls, distinct values and negative numbers of every column of every table.
 

@@ -267,11 +267,15 @@ def _ok(parsed: DataFrame, *endpoints: str) -> DataFrame:
     return parsed.where(F.col("endpoint").isin(*endpoints) & (F.col("status") == "ok"))
 
 
+def flatten_bars(parsed: DataFrame) -> DataFrame:
+    """One typed row per distinct date key of every ok price response, with the columns of its shape."""
+    return (_ok(parsed, PRICES).select("seq", F.col("entity").alias("ticker"), F.inline("bars"))
+            .drop("valid", "element"))
+
+
 def flatten_daily_prices(parsed: DataFrame) -> DataFrame:
     """One typed OHLCV row per distinct date key of every ok price response."""
-    return (_ok(parsed, PRICES)
-            .select("seq", F.col("entity").alias("ticker"), F.inline("bars"))
-            .select("seq", "ticker", "trade_date", *PRICE_COLUMNS, "volume"))
+    return flatten_bars(parsed).select("seq", "ticker", "trade_date", *PRICE_COLUMNS, "volume")
 
 
 def project_company_overview(parsed: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Loader runs: landed responses into the four raw target tables.
 
-One run parses every landed response once (a staging table), then for each
-target: keeps the rows of ok responses, resolves overlapping responses by the
-highest ``seq``, stamps lineage, conforms to the target schema, upserts into
-the prior table, checks duplicate keys and publishes the new version. Per
+The landing tables are parsed once for each state they are in, split by endpoint. A run
+then, for each target: keeps the rows of ok responses, resolves overlapping responses by
+the highest ``seq``, stamps lineage, conforms to the target schema, and merges the rows into
+the partitions of the table that they fall into, after a check for new duplicate keys. Per
 request statuses, rejected rows and the run summary are written beside it.
 
 A failed entity never stops the others: failures are rows with a status.
@@ -12,22 +12,31 @@ A failed entity never stops the others: failures are rows with a status.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import inspect
+import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field as dc_field
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeledger import schemas
+from lakeledger.functions import parsing
 from lakeledger.operators import responses as R
-from lakeledger.operators.quality import duplicate_keys, duplicate_sample
-from lakeledger.operators.upsert import last_wins, upsert
-from lakeledger.plans.store import TableStore, run_key, stage, stored_bytes
-from lakeledger.session import prepare
+from lakeledger.operators.quality import SAMPLE_SIZE, duplicate_keys, duplicate_sample
+from lakeledger.operators.upsert import last_wins
+from lakeledger.plans.store import input_version, list_folders, path_exists, stage
+from lakeledger.plans.warehouse import Warehouse
+from lakeledger.session import prepare, warehouse_dir
 from lakeledger.sources.landing import landed_responses
 from lakeledger.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 DEFAULT_RUN_ID = "batch-load"
 
 
@@ -49,10 +58,27 @@ def default_loaded_at(api_responses: DataFrame) -> dt.datetime:
     return ts or dt.datetime(1970, 1, 1)
 
 
-def parsed_responses(tables: Tables) -> DataFrame:
-    """Every request with its counted response classified and flattened, staged once."""
-    return stage(R.parse_responses(landed_responses(tables.api_requests, tables.api_responses)),
-                 "parsed_responses")
+def landing_version(tables: Tables) -> str:
+    """A text that changes with every change to the landing tables' files."""
+    return input_version(tables.api_requests, tables.api_responses)
+
+
+def parsed_responses(tables: Tables, version: str | None = None) -> DataFrame:
+    """Every request with its counted response classified and flattened (see ``parse_responses``).
+
+    The result is written once for each state of the landing tables, and for each version of
+    the parser, in one folder an endpoint. Later jobs read it, and of that only the endpoints and columns
+    that they use. ``version`` is the landing tables' state, where it is known already.
+    """
+    spark = prepare(tables.spark)
+    parser = hashlib.md5((inspect.getsource(R) + inspect.getsource(parsing)).encode()).hexdigest()[:8]
+    folder = f"{warehouse_dir(spark)}/parsed_responses/{version or landing_version(tables)}-{parser}"
+    parsed = R.parse_responses(landed_responses(tables.api_requests, tables.api_responses))
+    whole = [name for name in list_folders(spark, folder) if path_exists(spark, f"{folder}/{name}/_SUCCESS")]
+    if not whole:
+        whole = [uuid.uuid4().hex]
+        parsed.write.partitionBy("endpoint").parquet(f"{folder}/{whole[0]}")
+    return spark.read.schema(parsed.schema).parquet(f"{folder}/{whole[0]}").select(*parsed.columns)
 
 
 def _lineage(df: DataFrame, run_id: str, loaded_at: dt.datetime, endpoint: F.Column | str) -> DataFrame:
@@ -97,12 +123,15 @@ def batch_rows(parsed: DataFrame, table: str, run_id: str, loaded_at: dt.datetim
 
 @dataclass
 class TableLoad:
-    """Outcome of loading one target table."""
+    """Outcome of loading one target table.
+
+    ``duplicates`` has the first keys that the table stores more than once. When the run itself would
+    have stored ``new_duplicate_keys`` twice, the table stays as it was and ``published`` is false.
+    """
 
     table: str
     result: DataFrame
-    duplicates: DataFrame
-    sample: DataFrame
+    duplicates: list[dict]
     published: bool
     new_duplicate_keys: int = 0
 
@@ -111,70 +140,84 @@ class TableLoad:
 class IngestRun:
     """One loader run over the landed responses of ``tables``.
 
-    ``prior`` names where the current target tables are read from: the store's
-    latest published version when there is one, else the input folder.
+    The target tables are those of ``warehouse``, by default the one that all loads from this
+    folder share. Where a table isn't there yet, it starts as the folder's own.
     """
 
     spark: SparkSession
     tables: Tables
     run_id: str = DEFAULT_RUN_ID
     loaded_at: dt.datetime | None = None
-    store: TableStore | None = None
-    _parsed: DataFrame | None = dc_field(default=None, repr=False)
+    warehouse: Warehouse | None = None
 
     def __post_init__(self):
         prepare(self.spark)
         if self.loaded_at is None:
             self.loaded_at = default_loaded_at(self.tables.api_responses)
-        if self.store is None:
-            self.store = TableStore(self.spark)
+        if self.warehouse is None:
+            self.warehouse = Warehouse.for_folder(self.spark, self.tables.folder)
+
+    @cached_property
+    def version(self) -> str:
+        return landing_version(self.tables)
 
     @property
     def key(self) -> str:
-        return run_key(self.run_id, self.loaded_at)
+        """Names this run with this input: a file that landed since, however late its responses, makes another key."""
+        return f"{self.run_id} {self.loaded_at} {self.version}"
 
-    @property
+    @cached_property
     def parsed(self) -> DataFrame:
-        if self._parsed is None:
-            self._parsed = parsed_responses(self.tables)
-        return self._parsed
+        return parsed_responses(self.tables, self.version)
 
-    def prior(self, table: str) -> DataFrame:
-        current = self.store.current(table)
-        return current if current is not None else self.tables.get(table)
+    def _report(self, table: str, rows: DataFrame) -> DataFrame:
+        if not self.warehouse.is_done(table, self.version):
+            self.warehouse.overwrite(table, rows)
+            self.warehouse.mark_done(table, self.version)
+        return self.warehouse.read(table)
 
     def statuses(self) -> DataFrame:
-        return self.store.publish("response_status", self.key, R.response_status(self.parsed))
+        return self._report("response_status", R.response_status(self.parsed))
 
     def rejects(self) -> DataFrame:
-        return self.store.publish("rejected_rows", self.key, R.rejected_rows(self.parsed))
+        return self._report("rejected_rows", R.rejected_rows(self.parsed))
 
     def summary(self) -> DataFrame:
-        return self.store.publish("run_summary", self.key, endpoint_summary(self.parsed))
+        return self._report("run_summary", endpoint_summary(self.parsed))
+
+    def current(self, table: str) -> DataFrame:
+        return self.warehouse.start(table, self.tables.get(table))
 
     def load(self, table: str) -> TableLoad:
-        """Upsert this run's rows into ``table``, guard its keys and publish it.
+        """Merge this run's rows into ``table`` and check its keys.
 
-        The guard runs on the written attempt before it is published. Keys the
-        prior table already stored twice stay reported but do not block the
-        load; a key this run would store twice blocks publishing the table.
+        A key that the table already stored twice is reported but does not stop the load. A key
+        that this run would store twice does: the table stays as it was. Work that is
+        done already is not repeated.
         """
+        current = self.current(table)
+        if self.warehouse.is_done(table, self.key):
+            return TableLoad(table, current, [], True)
+        batch = stage(batch_rows(self.parsed, table, self.run_id, self.loaded_at), f"batch-{table}")
+        return self.apply(table, batch)
+
+    def apply(self, table: str, batch: DataFrame) -> TableLoad:
+        """Merge ``batch``, rows of the target's schema, into ``table``."""
         keys = schemas.TARGET_KEYS[table]
-        if self.store.is_published(table, self.key):
-            result = self.store.published(table, self.key)
-            dups = duplicate_keys(result, keys, table)
-            return TableLoad(table, result, dups, duplicate_sample({table: result}), True)
-        prior = self.prior(table)
-        source = stage(batch_rows(self.parsed, table, self.run_id, self.loaded_at), f"batch-{table}")
-        path = self.store.write_attempt(table, self.key, upsert(prior, source, keys, source_bytes=stored_bytes(source)))
-        merged = self.spark.read.parquet(path)
-        dups = duplicate_keys(merged, keys, table)
-        new_dups = dups.join(duplicate_keys(prior, keys, table).select("key_json"), "key_json", "left_anti").count()
-        published = new_dups == 0
-        if published:
-            self.store.mark_published(path)
-        return TableLoad(table, merged if published else prior, dups, duplicate_sample({table: merged}),
-                         published, new_dups)
+        merged = self.warehouse.merge(table, batch, keys)
+        before = duplicate_keys(self.warehouse.affected(table, batch), keys, table)
+        new = duplicate_keys(merged, keys, table).join(before.select("key_json"), "key_json", "left_anti")
+        n_new = new.count()
+        if n_new:
+            sample = [r.asDict() for r in new.orderBy("key_json").limit(SAMPLE_SIZE).select("key_json", "n").collect()]
+            log.error("%s is not published: this run would store %d keys more than once, such as %s", table, n_new, sample)
+            return TableLoad(table, self.warehouse.read(table), sample, False, n_new)
+        result = self.warehouse.publish(table, merged)
+        self.warehouse.mark_done(table, self.key)
+        sample = [r.asDict() for r in duplicate_sample({table: result}).select("key_json", "n").collect()]
+        if sample:
+            log.warning("%s stores keys more than once, such as %s", table, sample)
+        return TableLoad(table, result, sample, True)
 
 
 def endpoint_summary(parsed: DataFrame) -> DataFrame:
@@ -196,9 +239,9 @@ def run_summary(parsed: DataFrame) -> DataFrame:
 
 
 def ingest_table(spark: SparkSession, folder: str, table: str, run_id: str = DEFAULT_RUN_ID,
-                 loaded_at: dt.datetime | None = None, store: TableStore | None = None) -> DataFrame:
+                 loaded_at: dt.datetime | None = None, warehouse: Warehouse | None = None) -> DataFrame:
     """Load one target table from the landed responses in ``folder``; returns the new table."""
-    run = IngestRun(spark, Tables(spark, folder), run_id, loaded_at, store)
+    run = IngestRun(spark, Tables(spark, folder), run_id, loaded_at, warehouse)
     load = run.load(table)
     run.statuses()
     run.rejects()
@@ -206,30 +249,14 @@ def ingest_table(spark: SparkSession, folder: str, table: str, run_id: str = DEF
     return load.result
 
 
-def ingest_stock_prices(spark: SparkSession, folder: str, **kw) -> DataFrame:
-    return ingest_table(spark, folder, "stock_prices_raw", **kw)
-
-
-def ingest_company_overview(spark: SparkSession, folder: str, **kw) -> DataFrame:
-    return ingest_table(spark, folder, "company_overview_raw", **kw)
-
-
-def ingest_income_statements(spark: SparkSession, folder: str, **kw) -> DataFrame:
-    return ingest_table(spark, folder, "income_statement_raw", **kw)
-
-
-def ingest_economic_indicators(spark: SparkSession, folder: str, **kw) -> DataFrame:
-    return ingest_table(spark, folder, "economic_indicators_raw", **kw)
-
-
 def ingest_all_endpoints(spark: SparkSession, folder: str, run_id: str = DEFAULT_RUN_ID,
-                         loaded_at: dt.datetime | None = None, store: TableStore | None = None) -> DataFrame:
+                         loaded_at: dt.datetime | None = None, warehouse: Warehouse | None = None) -> DataFrame:
     """One loader run over all landed responses: the four tables share one run id
     and load time. Returns requests, successes, failures and loaded rows per endpoint.
 
-    Tables already published for this run (a rerun after a stop) are not written again.
+    Tables that this run has already loaded (a rerun after a stop) are not written again.
     """
-    run = IngestRun(spark, Tables(spark, folder), run_id, loaded_at, store)
+    run = IngestRun(spark, Tables(spark, folder), run_id, loaded_at, warehouse)
     run.parsed  # parse once before the loads share it
     # The four loads are independent jobs over the shared staged parse; they are
     # submitted concurrently so the cluster's slots are shared between them.

@@ -10,15 +10,18 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeledger import schemas
-from lakeledger.operators import access, approx, filings, fundamentals, macro, market, monitoring, quality
+from lakeledger.operators import access, approx, filings, fundamentals, history, macro, market, monitoring, quality
 from lakeledger.operators import responses as R
-from lakeledger.plans.ingest import DEFAULT_RUN_ID, IngestRun, ingest_all_endpoints, parsed_responses
+from lakeledger.plans.ingest import DEFAULT_RUN_ID, IngestRun, ingest_all_endpoints, parsed_responses, stamp
 from lakeledger.plans.store import TableStore, input_version, stage
+from lakeledger.plans.warehouse import Warehouse
 from lakeledger.session import prepare
 from lakeledger.sources import landing
 from lakeledger.sources.tables import Tables
@@ -103,12 +106,6 @@ def duplicate_sample(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_sample(_raw_tables(spark, folder))
 
 
-def register_raw_tables(spark: SparkSession, folder: str) -> None:
-    """Register the four raw tables as temporary views under their own names."""
-    for name, df in _raw_tables(spark, folder).items():
-        df.createOrReplaceTempView(name)
-
-
 # An example of caller-supplied SQL: bars and distinct trading days per ticker.
 EXAMPLE_QUERY = """
 SELECT ticker, count(*) AS n_rows, count(DISTINCT trade_date) AS n_days,
@@ -116,77 +113,102 @@ SELECT ticker, count(*) AS n_rows, count(DISTINCT trade_date) AS n_days,
 FROM stock_prices_raw GROUP BY ticker
 """
 
+# An example of caller-supplied statements: a table of each series' latest value.
+EXAMPLE_STATEMENTS = (
+    "CREATE OR REPLACE TEMPORARY VIEW priced AS SELECT * FROM stock_prices_raw WHERE trade_date IS NOT NULL",
+    "CREATE TABLE latest_values USING parquet AS SELECT ticker AS name, max_by(close_price, trade_date) AS value, "
+    "max(trade_date) AS on_day FROM priced GROUP BY ticker",
+    "INSERT INTO latest_values SELECT indicator_name, max_by(observation_value, observation_date), "
+    "max(observation_date) FROM economic_indicators_raw WHERE observation_date IS NOT NULL GROUP BY indicator_name",
+    "SELECT * FROM latest_values",
+    "DROP TABLE latest_values",
+)
+
+
+def run_statements(warehouse: Warehouse, statements: Sequence[str]) -> DataFrame:
+    """Run SQL statements one after another, the warehouse's tables by their plain names; returns the last rows that
+    a statement gave."""
+    spark = warehouse.spark
+    before = spark.catalog.currentDatabase()
+    warehouse.attach_all()
+    spark.catalog.setCurrentDatabase(warehouse.name)
+    try:
+        result = None
+        for number, statement in enumerate(statements, start=1):
+            out = spark.sql(statement)
+            if out.columns:  # rows that later statements could change are written out first
+                result = out if number == len(statements) else stage(out, "statement-result")
+        return result or out
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+
+
+def _with_raw_tables(spark: SparkSession, folder: str, warehouse: Warehouse | None) -> Warehouse:
+    """The warehouse with the four raw tables in it; those never loaded start as the folder's own."""
+    warehouse = warehouse or Warehouse.for_folder(spark, folder)
+    for name, df in _raw_tables(spark, folder).items():
+        warehouse.start(name, df)
+    return warehouse
+
 
-def ad_hoc_sql(spark: SparkSession, folder: str, query: str = EXAMPLE_QUERY) -> DataFrame:
-    """Run caller-supplied SQL over the four raw tables registered by name."""
-    register_raw_tables(spark, folder)
-    return spark.sql(query)
+def ad_hoc_sql(spark: SparkSession, folder: str, query: str = EXAMPLE_QUERY,
+               warehouse: Warehouse | None = None) -> DataFrame:
+    """Run caller-supplied SQL over the four raw tables as the last load left them."""
+    return run_statements(_with_raw_tables(spark, folder, warehouse), [query])
 
 
-def ad_hoc_statement(spark: SparkSession, folder: str, statements: list[str] | None = None,
-                     store: TableStore | None = None) -> DataFrame:
-    """Run caller-supplied DDL or DML against the raw tables; returns the last statement's result.
+def ad_hoc_statement(spark: SparkSession, folder: str, statements: Sequence[str] = EXAMPLE_STATEMENTS,
+                     warehouse: Warehouse | None = None) -> DataFrame:
+    """Run caller-supplied DDL or DML against the raw tables; returns the last rows that a statement gave.
 
-    Without statements, the example creates a Parquet table of the latest
-    close per ticker in the store, inserts into it and reads it back.
+    Statements change the tables of the warehouse, never the files in ``folder``.
     """
-    register_raw_tables(spark, folder)
-    if statements is None:
-        root = (store or TableStore(spark)).root
-        statements = [
-            f"CREATE TABLE latest_close USING parquet LOCATION '{root}/latest_close' AS "
-            "SELECT ticker, max_by(close_price, trade_date) AS close_price, max(trade_date) AS trade_date "
-            "FROM stock_prices_raw WHERE trade_date IS NOT NULL GROUP BY ticker",
-            "INSERT INTO latest_close SELECT indicator_name, max_by(observation_value, observation_date), "
-            "max(observation_date) FROM economic_indicators_raw WHERE observation_date IS NOT NULL "
-            "GROUP BY indicator_name",
-            "SELECT * FROM latest_close",
-            "DROP TABLE latest_close",
-        ]
-    result = None
-    for s in statements:
-        out = spark.sql(s)
-        if s.lstrip().upper().startswith(("SELECT", "WITH")):
-            result = stage(out, "statement_result")
-    return result if result is not None else spark.createDataFrame([], "result string")
+    return run_statements(_with_raw_tables(spark, folder, warehouse), statements)
+
+
+def append_raw_tables(spark: SparkSession, folder: str, suffix: str = "_archive",
+                      warehouse: Warehouse | None = None) -> DataFrame:
+    """Append each raw table to its archive table, whatever its keys, and report the rows written."""
+    warehouse = warehouse or Warehouse.for_folder(spark, folder)
+    written = [(name + suffix, True, warehouse.append(name + suffix, df))
+               for name, df in _raw_tables(spark, folder).items()]
+    return spark.createDataFrame(written, "table_name string, success boolean, n_rows bigint")
+
+
+def repair_raw_tables(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Clear duplicate and null keys out of the four raw tables; returns the keys that lost rows.
+
+    Given the ``warehouse`` that loads use, its tables are repaired in place. Without one, the folder's
+    own tables are repaired into a database of their own. Removed rows are kept whole, with
+    the reason, in ``<table>_quarantine``.
+    """
+    if warehouse is None:
+        warehouse = Warehouse.for_folder(spark, folder, "repaired")
+        for name, df in _raw_tables(spark, folder).items():
+            warehouse.overwrite(name, df)
+    reports = []
+    for name, keys in schemas.TARGET_KEYS.items():
+        numbered = stage(warehouse.read(name).withColumn("row_id", F.monotonically_increasing_id()), f"numbered-{name}")
+        removed = stage(quality.surplus_rows(numbered, keys), f"removed-{name}")
+        if not removed.isEmpty():
+            warehouse.append(f"{name}_quarantine", removed.drop("row_id"))
+            warehouse.overwrite(name, numbered.join(removed.select("row_id"), "row_id", "left_anti").drop("row_id"))
+        reports.append(quality.removal_report(removed, keys, name))
+    return reduce(DataFrame.unionByName, reports)
 
 
 def append_load_history(spark: SparkSession, folder: str, run_id: str = DEFAULT_RUN_ID,
-                        loaded_at: dt.datetime | None = None, store: TableStore | None = None) -> DataFrame:
+                        loaded_at: dt.datetime | None = None, warehouse: Warehouse | None = None) -> DataFrame:
     """Append every parsed price row of a run to an append-only history; returns the history.
 
-    The history starts as ``stock_prices_raw``. Rows are appended in place with
-    no key handling; the number written is counted by an ``Observation`` on
-    the write itself and logged (see ``append_price_history``).
+    The history starts as ``stock_prices_raw``. Rows are appended in place with no key handling,
+    null dates included, so a second call adds them again.
     """
-    t = _tables(spark, folder)
-    run = IngestRun(spark, t, run_id, loaded_at, store)
-    path, written = append_price_history(run)
-    log.info("appended %d rows to %s", written, path)
-    return spark.read.schema(schemas.STOCK_PRICES_RAW).parquet(path)
-
-
-def append_price_history(run: IngestRun) -> tuple[str, int]:
-    """Append the run's parsed price rows to ``<store>/load_history``; returns (path, rows written)."""
-    from pyspark.sql import Observation
-    from lakeledger.plans.ingest import conform
-    spark = run.spark
-    path = f"{run.store.root}/load_history"
-    if not _has_files(spark, path):
-        run.tables.stock_prices_raw.write.parquet(path)
-    rows = (R.flatten_daily_prices(run.parsed).drop("seq")
-            .select("*", F.lit(run.loaded_at).cast("timestamp").alias("loaded_at"),
-                    F.lit(run.run_id).alias("ingestion_id"), F.lit(schemas.SOURCE_SYSTEM).alias("source_system"),
-                    F.lit(R.PRICES).alias("endpoint_name")))
-    obs = Observation("load_history_append")
-    conform(rows, schemas.STOCK_PRICES_RAW).observe(obs, F.count(F.lit(1)).alias("rows_written")) \
-        .write.mode("append").parquet(path)
-    return path, int(obs.get["rows_written"])
-
-
-def _has_files(spark: SparkSession, path: str) -> bool:
-    from lakeledger.plans.store import _exists
-    return _exists(spark, path)
+    run = IngestRun(spark, _tables(spark, folder), run_id, loaded_at, warehouse)
+    run.warehouse.start("load_history", run.tables.stock_prices_raw)
+    rows = stamp(R.flatten_daily_prices(run.parsed), "stock_prices_raw", run_id, run.loaded_at)
+    log.info("appended %d rows to the load history", run.warehouse.append("load_history", rows))
+    return run.warehouse.read("load_history")
 
 
 # Loads --------------------------------------------------------------------------
@@ -257,7 +279,7 @@ class LoadedTables:
 
 def clean_market_data(spark: SparkSession, folder: str) -> DataFrame:
     lt = LoadedTables(spark, folder)
-    return lt.run.store.publish("clean_market_data", lt.run.key, lt.clean)
+    return lt.run.warehouse.overwrite("market_data", lt.clean)
 
 
 def _returns(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,6 +290,15 @@ def daily_returns(spark: SparkSession, folder: str) -> DataFrame:
     return _returns(spark, folder)
 
 
+def adjusted_daily_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Returns of the tickers that are tracked through the endpoint with dividends and splits."""
+    responses = _tables(spark, folder).adjusted_price_responses
+    landed = landing.counted_responses(responses, "entity", "output_size", "requested_at").select(
+        "*", F.lit(R.PRICES).alias("endpoint"), *[F.lit(None).cast("string").alias(c) for c in ("run_id", "interval")])
+    parsed = stage(R.parse_responses(landed, R.ADJUSTED_BARS), "parsed-adjusted")
+    return market.adjusted_daily_returns(R.flatten_bars(parsed))
+
+
 def moving_averages(spark: SparkSession, folder: str) -> DataFrame:
     return market.moving_averages(LoadedTables(spark, folder).clean)
 
@@ -324,7 +355,7 @@ def refresh_changed_entities(spark: SparkSession, folder: str) -> DataFrame:
     changes = market.price_change_capture(before, market.last_response_wins(R.flatten_daily_prices(run.parsed)))
     after = run.load("stock_prices_raw").result
     refreshed = market.refresh_monthly_bars(previous, changes, market.clean_market_data(after))
-    return run.store.publish("monthly_bars", run.key, refreshed)
+    return run.warehouse.overwrite("monthly_bars", refreshed)
 
 
 def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -364,7 +395,17 @@ def _profiles(lt: LoadedTables, with_ratios: bool = False) -> DataFrame:
 
 def company_profiles(spark: SparkSession, folder: str) -> DataFrame:
     lt = LoadedTables(spark, folder)
-    return lt.run.store.publish("company_profiles", lt.run.key, _profiles(lt))
+    return lt.run.warehouse.overwrite("company_profiles", _profiles(lt))
+
+
+def payload_valuation_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    lt = LoadedTables(spark, folder).need("company_overview_raw", "stock_prices_raw")
+    return fundamentals.payload_valuation_ratios(lt.get("company_overview_raw"), lt.clean)
+
+
+def company_overview_history(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return history.company_overview_history(R.project_company_overview(parsed_responses(t)), t.api_requests)
 
 
 def sector_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -434,6 +475,17 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.late_arrivals(t.api_requests, t.api_responses)
 
 
+def entity_coverage_daily(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return monitoring.entity_coverage_daily(landing.tracked_requests(t.tracked_entities), t.api_requests,
+                                            parsed_responses(t))
+
+
+def response_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return monitoring.response_latency_percentiles(t.api_requests, t.api_responses)
+
+
 def payload_field_drift(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.payload_field_drift(_parsed(spark, folder))
 
@@ -462,17 +514,31 @@ def entitled_prices(spark: SparkSession, folder: str, grantee: str | None = None
 
 # Filings ------------------------------------------------------------------------------
 
-def ingest_filings(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
-    """Upsert fetched filings into the raw filings table (one row per accession) and publish it."""
+def ingest_filings(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load fetched filings into the raw filings table, one row per accession; returns the table.
+
+    Every fetch is remembered by its id, so fetches are counted over all loads and a repeated load
+    changes nothing. Only the partitions that the fetches fall into are written.
+    """
     t = _tables(spark, folder)
-    store = store or TableStore.lasting(spark, folder)
+    warehouse = warehouse or Warehouse.for_folder(spark, folder)
     fetches = t.sec_filings
-    version = input_version(fetches)
-    known, prior = store.current("filing_fetches"), store.current("sec_filings_raw")
-    ids = fetches.select("accession_no", "filing_id")
-    ids = store.publish("filing_fetches", version, ids if known is None else ids.union(known).distinct())
-    table = filings.current_filings(fetches) if prior is None else filings.upsert_filings(prior, fetches, ids)
-    return store.publish("sec_filings_raw", version, table)
+    work = input_version(fetches)
+    if warehouse.is_done("sec_filings_raw", work):
+        return warehouse.read("sec_filings_raw")
+    ids = fetches.select("accession_no", "filing_id").distinct()
+    if warehouse.exists("filing_fetches"):
+        known = warehouse.read("filing_fetches")
+        ids = stage(ids.join(known, ["accession_no", "filing_id"], "left_anti"), "new-fetches")
+    warehouse.append("filing_fetches", ids)
+    if warehouse.exists("sec_filings_raw"):
+        merged = filings.upsert_filings(warehouse.affected("sec_filings_raw", fetches), fetches,
+                                        warehouse.read("filing_fetches"))
+        table = warehouse.publish("sec_filings_raw", stage(merged, "merged-filings"))
+    else:
+        table = warehouse.overwrite("sec_filings_raw", filings.current_filings(fetches))
+    warehouse.mark_done("sec_filings_raw", work)
+    return table
 
 
 def _current_filings(spark: SparkSession, folder: str) -> DataFrame:
@@ -507,8 +573,9 @@ def approx_filing_retrieval(spark: SparkSession, folder: str, questions=None) ->
     return filings.approx_filing_retrieval(_chunks(spark, folder), _questions(spark, questions))
 
 
-def filing_chunk_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    return filings.hashed_embeddings(_chunks(spark, folder))
+def filing_chunk_embeddings(spark: SparkSession, folder: str, embed: filings.Embed | None = None) -> DataFrame:
+    """A vector for each filing chunk, by the model ``embed`` or, without one, by hashing its terms."""
+    return filings.embed_chunks(_chunks(spark, folder), embed)
 
 
 def filing_financial_tables(spark: SparkSession, folder: str) -> DataFrame:

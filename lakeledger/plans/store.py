@@ -37,12 +37,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return fs.exists(p)
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
+def list_folders(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -98,9 +98,9 @@ class TableStore:
 
     def _published(self, table: str, run: str) -> str | None:
         base = f"{self.root}/{table}/run={run}"
-        for attempt in _list_dirs(self.spark, base):
+        for attempt in list_folders(self.spark, base):
             path = f"{base}/{attempt}"
-            if _exists(self.spark, f"{path}/{PUBLISHED}"):
+            if path_exists(self.spark, f"{path}/{PUBLISHED}"):
                 return path
         return None
 
@@ -139,7 +139,7 @@ class TableStore:
 
     def latest_run(self, table: str) -> str | None:
         """The newest run key under which ``table`` is published, or None."""
-        runs = [r[len("run="):] for r in _list_dirs(self.spark, f"{self.root}/{table}") if r.startswith("run=")]
+        runs = [r[len("run="):] for r in list_folders(self.spark, f"{self.root}/{table}") if r.startswith("run=")]
         for r in reversed(runs):
             if self._published(table, r) is not None:
                 return r
@@ -147,7 +147,7 @@ class TableStore:
 
     def current(self, table: str) -> DataFrame | None:
         """The version of ``table`` that was published last, or None when there is none."""
-        runs = [r for r in _list_dirs(self.spark, f"{self.root}/{table}") if r.startswith("run=")]
+        runs = [r for r in list_folders(self.spark, f"{self.root}/{table}") if r.startswith("run=")]
         paths = [p for p in (self._published(table, r[len("run="):]) for r in runs) if p is not None]
         return self.spark.read.parquet(max(paths, key=self._published_at)) if paths else None
 

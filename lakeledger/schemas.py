@@ -26,6 +26,11 @@ API_RESPONSES = _struct(
     ("seq", L), ("http_status", I), ("body", S), ("received_at", TS), ("source_file", S),
 )
 
+ADJUSTED_PRICE_RESPONSES = _struct(
+    ("seq", L), ("entity", S), ("output_size", S), ("requested_at", TS), ("http_status", I), ("body", S),
+    ("received_at", TS), ("source_file", S),
+)
+
 TRACKED_ENTITIES = _struct(
     ("entity", S), ("entity_kind", S), ("function_name", S), ("interval_label", S),
     ("is_active", BOOL), ("added_at", TS),
@@ -99,6 +104,7 @@ TARGET_ENDPOINTS: dict[str, tuple[str, ...]] = {
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "api_requests": API_REQUESTS,
     "api_responses": API_RESPONSES,
+    "adjusted_price_responses": ADJUSTED_PRICE_RESPONSES,
     "tracked_entities": TRACKED_ENTITIES,
     "sec_filings": SEC_FILINGS,
     "access_grants": ACCESS_GRANTS,

@@ -14,12 +14,12 @@ TICKER_ENDPOINTS = (
 )
 
 
-def request_manifest(tracked_entities: DataFrame) -> DataFrame:
-    """Expand the active tracked entities into the requests a loader run issues.
+def tracked_requests(tracked_entities: DataFrame) -> DataFrame:
+    """The requests that each active tracked row asks for, with the row's ``added_at``.
 
     Each ticker fans out to its three endpoints with an ``inline`` of a literal
     array (a narrow projection, not a join); each indicator is one request to
-    its function with its interval. Repeated tracked rows collapse to one request.
+    its function with its interval.
     """
     active = tracked_entities.where(F.col("is_active"))
     per_ticker = F.array(*[
@@ -27,16 +27,21 @@ def request_manifest(tracked_entities: DataFrame) -> DataFrame:
         for ep, size in TICKER_ENDPOINTS
     ])
     tickers = (active.where(F.col("entity_kind") == "TICKER")
-               .select("entity", F.inline(per_ticker))
-               .select("entity", "endpoint", F.lit(None).cast("string").alias("interval"), "output_size"))
+               .select("entity", "added_at", F.inline(per_ticker))
+               .select("entity", "endpoint", F.lit(None).cast("string").alias("interval"), "output_size", "added_at"))
     indicators = (active.where(F.col("entity_kind") == "INDICATOR")
                   .select("entity", F.col("function_name").alias("endpoint"),
                           F.col("interval_label").alias("interval"),
-                          F.lit(None).cast("string").alias("output_size")))
-    return tickers.unionByName(indicators).dropDuplicates(["entity", "endpoint", "interval"])
+                          F.lit(None).cast("string").alias("output_size"), "added_at"))
+    return tickers.unionByName(indicators)
+
+
+def request_manifest(tracked_entities: DataFrame) -> DataFrame:
+    """The requests a loader run issues. Repeated tracked rows collapse to one request."""
+    return tracked_requests(tracked_entities).drop("added_at").dropDuplicates(["entity", "endpoint", "interval"])
 
 
-def counted_responses(api_responses: DataFrame) -> DataFrame:
+def counted_responses(api_responses: DataFrame, *request_columns: str) -> DataFrame:
     """One row per seq: the response that counts (latest ``received_at``, ties
     the greatest ``source_file``) and the number of distinct attempts.
 
@@ -45,27 +50,30 @@ def counted_responses(api_responses: DataFrame) -> DataFrame:
     partitioning, and the join to the requests reuses it, so the bodies cross
     the network a single time.
 
-    The partition count is given explicitly (the session's shuffle
-    partitions): parsing costs far more CPU per byte than the shuffle, so
-    adaptive execution must not merge these partitions by size into a few
-    long parse tasks.
+    The partition count is given explicitly: parsing costs far more CPU per byte
+    than the shuffle, so adaptive execution must not merge these partitions by
+    size into a few long parse tasks. ``request_columns`` are kept as well,
+    where responses carry fields of their request.
     """
-    by_seq = api_responses.repartition(parse_partitions(api_responses.sparkSession), "seq")
-    attempts = (by_seq.groupBy("seq", "source_file")
-                .agg(F.max_by(F.struct("http_status", "body", "received_at"), "received_at").alias("r")))
+    by_seq = api_responses.repartition(parse_partitions(api_responses), "seq")
+    kept = F.struct("http_status", "body", "received_at", *request_columns)
+    attempts = by_seq.groupBy("seq", "source_file").agg(F.max_by(kept, "received_at").alias("r"))
     return (attempts.groupBy("seq")
             .agg(F.count("*").alias("attempts"),
                  F.max_by("r", F.struct(F.col("r.received_at"), F.col("source_file"))).alias("r"))
-            .select("seq", "attempts", "r.http_status", "r.body", "r.received_at"))
+            .select("seq", "attempts", "r.*"))
+
+
+#: Stored bytes of responses that one task parses at most; the text takes several times as much.
+PARSE_BYTES = 64 << 20
 
 
-def parse_partitions(spark) -> int:
-    """Partitions for the response parse: the session's shuffle partitions or the default parallelism."""
-    value = spark.conf.get("spark.sql.shuffle.partitions", None)
-    try:
-        return max(int(value), 1)
-    except (TypeError, ValueError):
-        return spark.sparkContext.defaultParallelism
+def parse_partitions(responses: DataFrame) -> int:
+    """Partitions for the response parse: the session's shuffle partitions, or more where these would be too large."""
+    stored = responses._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    usual = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A source of unknown size reports the largest possible one.
+    return max(usual, stored // PARSE_BYTES) if stored < 1 << 60 else usual
 
 
 def landed_responses(api_requests: DataFrame, api_responses: DataFrame) -> DataFrame:

@@ -237,8 +237,3 @@ def stream_table(spark: SparkSession, store: TableStore, table: str) -> DataFram
     """The version of ``table`` published by the latest completed micro-batch of ``ingest_stream``."""
     tag = store.latest_run("stream_batches")
     return store.published(table, tag) if tag else None
-
-
-def _list(spark: SparkSession, path: str) -> list[str]:
-    from lakeledger.plans.store import _list_dirs
-    return _list_dirs(spark, path)

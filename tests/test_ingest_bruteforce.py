@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from lakeledger.plans.ingest import IngestRun, ingest_all_endpoints
-from lakeledger.plans.store import TableStore
+from lakeledger.plans.warehouse import Warehouse
+from lakeledger.schemas import TARGET_KEYS
 from lakeledger.sources.tables import Tables
 
 from test_status_bruteforce import FIELDS, classify, date_ok, last_per_key, load, text
@@ -63,14 +64,12 @@ def test_price_load_equals_replay(spark, data_root, scale):
     assert sorted(rows, key=_key) == sorted(replay(folder), key=_key)
 
 
-def test_rerun_changes_only_lineage_and_publishes_once(spark, sf001):
-    store = TableStore(spark)
-    first = ingest_all_endpoints(spark, sf001, "r1", T, store).collect()
+def test_rerun_changes_only_lineage(spark, sf001):
+    warehouse = Warehouse(spark, "rerun")
+    first = ingest_all_endpoints(spark, sf001, "r1", T, warehouse).collect()
     assert all(r.succeeded + r.failed == r.requests for r in first)
-    run = IngestRun(spark, Tables(spark, sf001), "r1", T, store)
-    assert all(run.store.is_published(t, run.key) for t in
-               ("stock_prices_raw", "company_overview_raw", "income_statement_raw", "economic_indicators_raw"))
-    again = IngestRun(spark, Tables(spark, sf001), "r2", T + dt.timedelta(days=1), store)
-    a = run.load("stock_prices_raw").result.drop("ingestion_id", "loaded_at")
-    b = again.load("stock_prices_raw").result.drop("ingestion_id", "loaded_at")
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    lineage = ["ingestion_id", "loaded_at"]
+    before = {t: sorted(map(repr, warehouse.read(t).drop(*lineage).collect())) for t in TARGET_KEYS}
+    ingest_all_endpoints(spark, sf001, "r2", T + dt.timedelta(days=1), warehouse)
+    assert {t: sorted(map(repr, warehouse.read(t).drop(*lineage).collect())) for t in TARGET_KEYS} == before
+    assert not warehouse.read("stock_prices_raw").where("ingestion_id = 'r2'").isEmpty()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakeledger.operators import approx, market
 from lakeledger.operators import responses as R
 from lakeledger.plans import ingest, jobs
-from lakeledger.plans.store import TableStore
+from lakeledger.plans.warehouse import Warehouse
 from lakeledger.sources.tables import Tables
 
 
@@ -65,12 +65,12 @@ def test_refresh_equals_full_recompute(spark, sf001):
 
 
 def test_history_append_law(spark, sf001):
-    store = TableStore(spark)
+    warehouse = Warehouse(spark, "history_law")
     t = Tables(spark, sf001)
     flat = R.flatten_daily_prices(ingest.parsed_responses(t)).count()
     prior = t.stock_prices_raw.count()
-    first = jobs.append_load_history(spark, sf001, store=store).count()
-    second = jobs.append_load_history(spark, sf001, store=store).count()
+    first = jobs.append_load_history(spark, sf001, warehouse=warehouse).count()
+    second = jobs.append_load_history(spark, sf001, warehouse=warehouse).count()
     assert first == prior + flat and second == prior + 2 * flat
 
 
