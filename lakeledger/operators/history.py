@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeledger.operators.market import normalize_symbol
 from lakeledger.operators.monitoring import ROWS_PER_CHUNK, seq_chunks
+from lakeledger.plans.store import stage
 
 COMPARED = ("company_name", "cik", "exchange", "sector", "industry", "latest_quarter")
 
@@ -21,7 +22,7 @@ def value_runs(rows: DataFrame, key: str, compared: Sequence[str], rows_per_chun
     task; only the last value and the last start of each chunk pass over to the next.
     """
     texts = [normalize_symbol(F.col(c).cast("string")) for c in compared]
-    x = seq_chunks(rows, rows_per_chunk).withColumn("_value", F.sha2(F.to_json(F.array(*texts)), 256))
+    x = stage(seq_chunks(rows, rows_per_chunk).withColumn("_value", F.sha2(F.to_json(F.array(*texts)), 256)), "value-runs")
     chunk = Window.partitionBy(key, "_chunk").orderBy("seq")
     earlier_chunks = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
 
