@@ -12,7 +12,8 @@ candidates, so it gets a longer prefix and asks for as many more matches.
 copies are joined early: in a few rounds each node tries only one partner, out of the
 component that is first at an n-gram. After that only candidates from different
 components are left to check, and all of them are checked, so no link between
-components is lost.
+components is lost. Such sets often share most of their prefixes. They become candidates at
+the first n-gram that they share, not at each one, and only if enough follows it.
 
 *Checks.* Every set has a profile: how many of its n-grams fall into each of ``BINS``
 bins. Two sets share at most the sum of the smaller counts, which rules out most
@@ -33,7 +34,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeledger.llm.bitfield import broadcast_field, may_hold
@@ -48,6 +49,10 @@ COMMON = 1 << 17
 COUNTED_AT_ONCE = 1 << 21
 MOST_EXTRA = 3
 EARLY_ROUNDS = 2
+#: How many n-grams before a shared one are compared to see whether it is the first.
+LOOK_BACK = 4
+#: A set that is in more pairs than this is copied to several tasks.
+PAIRS_A_TASK = 256
 BINS = 256
 
 DESCRIBED = ["doc_id", "set_id", "size", "profile", "parity", "gram", "times"]
@@ -116,7 +121,10 @@ def describe(words: int) -> Callable[[Batches], Batches]:
 
 
 def prefixes(common: Broadcast, words: int, percent: int) -> Callable[[Batches], Batches]:
-    """A batch function: (gram, set_id, size, need) for the n-grams in each set's prefix."""
+    """A batch function: (gram, set_id, size, need, rest) for the n-grams in each set's prefix.
+
+    ``rest`` is how many n-grams of the set are left from this one on.
+    """
 
     def run(batches: Batches) -> Batches:
         grams, places = common.value
@@ -139,10 +147,12 @@ def prefixes(common: Broadcast, words: int, percent: int) -> Callable[[Batches],
             if out:
                 keys, sizes, needs, kept = zip(*out)
                 times = [len(k) for k in kept]
+                rests = [np.arange(size, size - n, -1, dtype=np.int32) for size, n in zip(sizes, times)]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.concatenate(kept).view(np.int64)), pa.array(np.repeat(np.array(keys, np.int64), times)),
                     pa.array(np.repeat(np.array(sizes, np.int32), times)),
-                    pa.array(np.repeat(np.array(needs, np.int32), times))], ["gram", "set_id", "size", "need"])
+                    pa.array(np.repeat(np.array(needs, np.int32), times)), pa.array(np.concatenate(rests))],
+                    ["gram", "set_id", "size", "need", "rest"])
 
     return run
 
@@ -190,29 +200,59 @@ def common_grams(described: DataFrame) -> Broadcast:
     return described.sparkSession.sparkContext.broadcast((grams[order], places[order]))
 
 
+def join_ends(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with the other columns of ``sets`` for both, named a_... and b_...
+
+    Pairs of a set that is in very many of them are dealt to several copies of it.
+    """
+    for end in "ab":
+        own = sets.select(F.col("set_id").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in sets.columns if c != "set_id"])
+        crowded = pairs.groupBy(end).agg(F.ceil(F.count("*") / PAIRS_A_TASK).cast("int").alias("copies")).where("copies > 1")
+        copies = F.coalesce("copies", F.lit(1))
+        own = own.join(crowded, end, "left").withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).drop("copies")
+        dealt = pairs.join(crowded, end, "left").withColumn("copy", F.pmod(F.xxhash64("a", "b"), copies).cast("int") + 1)
+        pairs = dealt.drop("copies").join(own, [end, "copy"]).drop("copy")
+    return pairs
+
+
 def check_pairs(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of sets that link. Only sets in pairs that may link are read, each from its first document."""
-    node = lambda k: nodes.select(*[F.col(c).alias(n) for c, n in (
-        ("set_id", k), ("size", f"{k}_size"), ("profile", f"{k}_profile"))])
-    likely = stage(pairs.join(node("a"), "a").join(node("b"), "b").mapInArrow(may_link(percent), "a long, b long"),
-                   "likely-links")
+    likely = stage(join_ends(pairs, nodes.select("set_id", "size", "profile"))
+                   .mapInArrow(may_link(percent), "a long, b long"), "likely-links")
     ends = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     wanted = broadcast_field(ends.join(nodes, "set_id").select(F.xxhash64("first").alias("doc_key")), "doc_key")
     sets = docs.select("text", F.xxhash64("doc_id").alias("doc_key")).mapInArrow(
         whole_sets(wanted, words), "set_id long, grams array<long>")
-    sets = stage(sets, "gram-sets").dropDuplicates(["set_id"])
-    left = sets.select(F.col("set_id").alias("a"), F.col("grams").alias("a_grams"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("grams").alias("b_grams"))
+    joined = join_ends(likely, stage(sets, "gram-sets").dropDuplicates(["set_id"]))
     shared = F.size(F.array_intersect("a_grams", "b_grams"))
-    joined = likely.join(right, "b").join(left, "a")
     found = joined.where(100 * shared >= percent * (F.size("a_grams") + F.size("b_grams") - shared))
     return stage(found.select("a", "b"), "near-links")
 
 
+def candidates(labelled: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of sets in different components that share as much of their prefixes as they need to."""
+    mixed = labelled.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    before = Window.partitionBy("set_id").orderBy(F.desc("rest")).rowsBetween(-LOOK_BACK, -1)
+    left = (labelled.join(mixed.select("gram"), "gram").withColumn("earlier", F.collect_list("gram").over(before))
+            .join(nodes.select("set_id", "parity"), "set_id"))
+    right = left.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "size", "rest", "label", "parity", "earlier")])
+    both = F.col("size") + F.col("size_b")
+    differ = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(2 * BINS // 64))
+    # Where two sets meet first, they share at most what is left in the shorter one.
+    near = ((F.col("set_id") < F.col("set_id_b")) & (F.col("label") != F.col("label_b"))
+            & ((100 + percent) * F.least("rest", "rest_b") >= percent * both)
+            & ((100 + percent) * differ <= (100 - percent) * both) & ~F.arrays_overlap("earlier", "earlier_b"))
+    pairs = stage(left.join(right, "gram").where(near).select(F.col("set_id").alias("a"), F.col("set_id_b").alias("b"))
+                  .distinct(), "near-candidates")
+    prefix = labelled.groupBy("set_id").agg(F.collect_list("gram").alias("grams"), F.first("need").alias("need"))
+    met = F.size(F.array_intersect("a_grams", "b_grams"))
+    return join_ends(pairs, prefix).where(met >= F.least("a_need", "b_need")).select("a", "b")
+
+
 def link_sets(docs: DataFrame, nodes: DataFrame, common: Broadcast, words: int, percent: int) -> DataFrame:
     """(node, component) of all sets that link with another set."""
     index = stage(docs.select("text").mapInArrow(prefixes(common, words, percent),
-                                                 "gram long, set_id long, size int, need int"), "gram-prefixes")
+                                                 "gram long, set_id long, size int, need int, rest int"), "gram-prefixes")
     met = index.groupBy("gram").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
     index = stage(index.join(met.select("gram"), "gram").distinct(), "shared-grams")
     sizes = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
@@ -230,17 +270,7 @@ def link_sets(docs: DataFrame, nodes: DataFrame, common: Broadcast, words: int,
         components = merge_components(components, found) if components else connected_components(found)
         labelled = stage(_label(index, components), "labelled-grams")
 
-    mixed = labelled.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    left = labelled.join(mixed.select("gram"), "gram").join(nodes.select("set_id", "parity"), "set_id")
-    right = left.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "size", "need", "label", "parity")])
-    differ = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(2 * BINS // 64))
-    near = (100 + percent) * differ <= (100 - percent) * (F.col("size") + F.col("size_b"))
-    pairs = (left.join(right, "gram").where((F.col("set_id") < F.col("set_id_b")) & (F.col("label") != F.col("label_b"))
-                                            & sizes(F.col("size"), F.col("size_b")) & near)
-             .groupBy(F.col("set_id").alias("a"), F.col("set_id_b").alias("b"))
-             .agg(F.count("*").alias("matches"), F.min(F.least("need", "need_b")).alias("need"))
-             .where("matches >= need").select("a", "b"))
-    return merge_components(components, check_pairs(pairs, docs, nodes, words, percent))
+    return merge_components(components, check_pairs(candidates(labelled, nodes, percent), docs, nodes, words, percent))
 
 
 def _label(index: DataFrame, components: DataFrame) -> DataFrame:

@@ -46,6 +46,22 @@ def test_groups_equal_all_pairs(spark):
         assert got == expected(rows, 4, 85)
 
 
+def test_family_around_the_threshold(spark):
+    """A large family of texts that share most n-grams, many pairs of them just under or over the threshold."""
+    rng = random.Random(8)
+    original = [f"w{rng.randrange(5000)}" for _ in range(160)]
+    rows = []
+    for i in range(150):
+        own = list(original)
+        for place in rng.sample(range(len(own)), rng.choice([1, 2, 3, 4])):
+            own[place] = f"new{rng.randrange(60)}"
+        rows.append((i, " ".join(own)))
+    wanted = expected(rows, 4, 90)
+    assert 20 < len({group for *_, group in wanted}) < 140
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(tuple(r) for r in group_near_copies(docs, percent=90).collect()) == wanted
+
+
 def test_empty_table_and_one_of_each(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, size int")
     assert group_near_copies(empty).count() == 0
