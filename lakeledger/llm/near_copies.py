@@ -9,8 +9,8 @@ are k - 1 longer. A set whose prefix holds common n-grams would meet many
 candidates, so it gets a longer prefix and asks for as many more matches.
 
 *Copies.* Rows with the same set are one node. Most nodes of a large group of near
-copies are joined early: in a few rounds each node tries only one partner, out of the
-component that is first at an n-gram. After that only candidates from different
+copies are joined early: in a few rounds each node tries only some partners, the most
+central ones at its n-grams. After that only candidates from different
 components are left to check, and all of them are checked, so no link between
 components is lost. Such sets often share most of their prefixes. They become candidates at
 the first n-gram that they share, not at each one, and only if enough follows it.
@@ -49,6 +49,8 @@ COMMON = 1 << 17
 COUNTED_AT_ONCE = 1 << 21
 MOST_EXTRA = 3
 EARLY_ROUNDS = 2
+#: So many partners each set tries in an early round, those first that it shares most n-grams with.
+PARTNERS = 8
 #: How many n-grams before a shared one are compared to see whether it is the first.
 LOOK_BACK = 4
 #: A set that is in more pairs than this is copied to several tasks.
@@ -254,18 +256,22 @@ def link_sets(docs: DataFrame, nodes: DataFrame, common: Broadcast, words: int,
     index = stage(docs.select("text").mapInArrow(prefixes(common, words, percent),
                                                  "gram long, set_id long, size int, need int, rest int"), "gram-prefixes")
     met = index.groupBy("gram").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
-    index = stage(index.join(met.select("gram"), "gram").distinct(), "shared-grams")
+    index = index.join(met.select("gram"), "gram").distinct()
+    # The text that a family was made from has hardly an n-gram of its own, and most others are nearest to it.
+    shared = F.count("*").over(Window.partitionBy("set_id")) / (F.col("size") * (100 - percent) / 100 + F.col("need"))
+    index = stage(index.withColumn("central", shared), "shared-grams")
     sizes = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
     components = None
     labelled = index.withColumn("label", F.col("set_id"))
     for number in range(EARLY_ROUNDS):
-        turn = F.xxhash64("label", F.lit(number)).alias("turn")
-        first = labelled.groupBy("gram").agg(F.min(F.struct(turn, "label", "set_id", "size")).alias("first"))
+        turn = [F.xxhash64("label", F.lit(number)).alias("turn")] if number else []
+        first = labelled.groupBy("gram").agg(F.max(F.struct(*turn, "central", "set_id", "label", "size")).alias("first"))
         tries = (labelled.join(first, "gram").where((F.col("label") != F.col("first.label"))
                                                     & sizes(F.col("size"), F.col("first.size")))
                  .groupBy(F.col("set_id").alias("b"), F.col("first.set_id").alias("a")).count()
-                 .groupBy("b").agg(F.max(F.struct("count", "a")).alias("best")).select("best.a", "b"))
+                 .groupBy("b").agg(F.sort_array(F.collect_list(F.struct("count", "a")), False).alias("best"))
+                 .select(F.explode(F.slice("best", 1, PARTNERS)).alias("best"), "b").select("best.a", "b"))
         found = check_pairs(tries, docs, nodes, words, percent)
         components = merge_components(components, found) if components else connected_components(found)
         labelled = stage(_label(index, components), "labelled-grams")
