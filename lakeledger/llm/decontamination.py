@@ -9,8 +9,9 @@ scored, one point for an equal word and ``MISMATCH`` for another.
 A bit field of fixed size holds the benchmark's hashes. Tasks test their windows
 against it, so only the few that can match leave them, with the words around.
 
-Items shorter than a mask match nothing. Null and empty texts match nothing. Repeated
-rows count once.
+Items of fewer than 6 words, the shortest mask, match nothing; those of fewer than
+``LEAST_SCORE`` must match whole. Null and empty texts match nothing. Repeated rows
+count once.
 """
 
 from __future__ import annotations
@@ -143,7 +144,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     length = F.least(F.size("words"), F.col("shift") + F.size("item_words")) - first
     equal = F.zip_with(F.slice("words", first + 1, length), F.slice("item_words", first - F.col("shift") + 1, length),
                        lambda a, b: a == b)
-    best = both.withColumn("best", best_stretch(equal)).where(F.col("best.score") >= LEAST_SCORE)
+    best = both.withColumn("best", best_stretch(equal)).where(
+        F.col("best.score") >= F.least(F.lit(LEAST_SCORE), F.size("item_words")))
     return (best.withColumn("found", F.struct(
         F.col("best.score").alias("score"), (F.col("best.end") - F.col("best.first")).alias("words"),
         (-(F.col("begin") + first + F.col("best.first"))).alias("first")))
@@ -153,5 +155,5 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that overlap with a benchmark item; columns stay as they are."""
-    found = find_overlaps(docs, benchmark).select(F.col("row_key").alias("_key")).distinct()
-    return docs.join(found, F.xxhash64(docs["doc_id"], docs["text"]) == F.col("_key"), "left_anti")
+    found = find_overlaps(docs, benchmark).select("row_key").distinct()
+    return docs.join(found, F.xxhash64(docs["doc_id"], docs["text"]) == found["row_key"], "left_anti")

@@ -17,7 +17,8 @@ dictionaries. What is still narrow then is rejected.
 Defined results: a text that is null or has no letter is ``und``, with score 0, and
 rejected. Texts of fewer than ``LEAST_LETTERS`` letters hold too little to compress:
 they get their likeliest language and are never rejected. Languages that tie rank by
-number of labelled rows. Without any labelled text every text is ``und``.
+number of labelled rows. Without any labelled text every text is ``und``. Repeated rows
+each get the same result.
 """
 
 from __future__ import annotations
@@ -54,16 +55,19 @@ def letters_only(text: str) -> str:
 def fit_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lang") -> list[tuple[str, list[bytes]]]:
     """(language, dictionaries) from the most to the least frequent language.
 
-    The snippets are those of the rows with the smallest hashes, so the same rows
-    give the same model in any order and partitioning.
+    The snippets are those of the texts with the smallest hashes, each text once, so the
+    same rows give the same model in any order and partitioning, and copies don't fill it.
     """
-    rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
-    order = Window.partitionBy("lang").orderBy("key", "snippet")
-    chosen = (rows.select("lang", F.substring("text", 1, SNIPPET_CHARS).alias("snippet"),
-                          F.xxhash64("text").alias("key"))
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= DICTIONARIES * SNIPPETS))
-    snippets: dict[str, list[str]] = {r["lang"]: [] for r in (
-        rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect())}
+    rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("key")).dropna()
+    wanted = DICTIONARIES * SNIPPETS
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("n"), F.approx_count_distinct("key").alias("texts"))
+    # Hashes are spread evenly, so a bound on them leaves about twice the texts wanted, however many a language has.
+    bound = F.lit(float(-(1 << 63))) + float(1 << 64) * F.least(F.lit(1.0), 2.0 * wanted / F.col("texts"))
+    few = (rows.join(F.broadcast(sizes), "lang").where(F.col("key") <= bound)
+           .groupBy("lang", "key").agg(F.min(F.substring("text", 1, SNIPPET_CHARS)).alias("snippet")))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    chosen = few.withColumn("place", place).where(F.col("place") <= wanted)
+    snippets: dict[str, list[str]] = {r["lang"]: [] for r in sizes.orderBy(F.desc("n"), "lang").collect()}
     for r in chosen.orderBy("lang", "place").collect():
         snippets[r["lang"]].append(letters_only(r["snippet"]))
     return [(k, ["".join(own[i::DICTIONARIES]).encode() for i in range(DICTIONARIES)]) for k, own in snippets.items()]
@@ -98,7 +102,7 @@ class Identifier:
     def identify(self, text: str | None) -> tuple[str, float, bool]:
         """(language, margin from 0 to 1, rejected)."""
         letters = letters_only(text or "")
-        if not self.names or not letters.strip():
+        if not self.names or not any(map(str.isalpha, letters)):
             return UNKNOWN, 0.0, True
         content = letters.encode("utf-8", "replace")
         name, margin = self._compare(content, self.quick)
@@ -135,4 +139,5 @@ def language_report(docs: DataFrame) -> DataFrame:
 def keep_identified(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents whose language is rejected; columns stay as they are."""
     found = identifier(fit_dictionaries(docs))("text")
-    return docs.withColumn("_found", found).where(~F.col("_found.rejected")).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), found.alias("found"))
+    return rows.where(~F.col("found.rejected")).select("row.*")

@@ -109,11 +109,10 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
 
     ``n_chars``, where the table has it, follows the new text.
     """
-    columns = docs.columns
-    clean = find_secrets(docs).withColumn("text", spans.masked(F.col("text"), F.col("secret_spans"), mark))
-    if "n_chars" in columns:
-        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.select(*columns)
+    found = find_secrets(docs.select(F.struct("*").alias("row"), "text"))
+    clean = spans.masked(F.col("text"), F.col("secret_spans"), mark)
+    new = {"text": clean, "n_chars": F.length(clean)}
+    return found.select(*[new.get(f.name, F.col("row")[f.name]).cast(f.dataType).alias(f.name) for f in docs.schema.fields])
 
 
 def secret_report(docs: DataFrame) -> DataFrame:
