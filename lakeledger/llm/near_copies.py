@@ -50,11 +50,9 @@ COUNTED_AT_ONCE = 1 << 21
 MOST_EXTRA = 3
 EARLY_ROUNDS = 2
 #: So many partners each set tries in an early round, those first that it shares most n-grams with.
-PARTNERS = 8
+PARTNERS = 2
 #: How many n-grams before a shared one are compared to see whether it is the first.
 LOOK_BACK = 4
-#: A set that is in more pairs than this is copied to several tasks.
-PAIRS_A_TASK = 256
 BINS = 256
 
 DESCRIBED = ["doc_id", "set_id", "size", "profile", "parity", "gram", "times"]
@@ -203,17 +201,10 @@ def common_grams(described: DataFrame) -> Broadcast:
 
 
 def join_ends(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) with the other columns of ``sets`` for both, named a_... and b_...
-
-    Pairs of a set that is in very many of them are dealt to several copies of it.
-    """
-    for end in "ab":
+    """``pairs`` (a, b) with the other columns of ``sets`` for both, named a_... and b_..."""
+    for end in "ba":
         own = sets.select(F.col("set_id").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in sets.columns if c != "set_id"])
-        crowded = pairs.groupBy(end).agg(F.ceil(F.count("*") / PAIRS_A_TASK).cast("int").alias("copies")).where("copies > 1")
-        copies = F.coalesce("copies", F.lit(1))
-        own = own.join(crowded, end, "left").withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).drop("copies")
-        dealt = pairs.join(crowded, end, "left").withColumn("copy", F.pmod(F.xxhash64("a", "b"), copies).cast("int") + 1)
-        pairs = dealt.drop("copies").join(own, [end, "copy"]).drop("copy")
+        pairs = pairs.join(own, end)
     return pairs
 
 
