@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeledger import schemas
-from lakeledger.operators import access, approx, filings, fundamentals, history, macro, market, monitoring, quality
+from lakeledger.operators import (access, approx, filings, fundamentals, history, macro, market, monitoring, quality,
+                                  sections, validation)
 from lakeledger.operators import responses as R
 from lakeledger.plans.ingest import DEFAULT_RUN_ID, IngestRun, ingest_all_endpoints, parsed_responses, stamp
 from lakeledger.plans.store import TableStore, input_version, stage
@@ -175,6 +176,25 @@ def append_raw_tables(spark: SparkSession, folder: str, suffix: str = "_archive"
     return spark.createDataFrame(written, "table_name string, success boolean, n_rows bigint")
 
 
+def validate_tables(spark: SparkSession, folder: str, tests: Sequence[validation.DataTest] = validation.RAW_TABLE_TESTS,
+                    warehouse: Warehouse | None = None, stop_on_failure: bool = False) -> DataFrame:
+    """Run data tests over the raw tables of ``folder``; returns one row for each test.
+
+    Failing rows are kept whole in ``<table>_failures``. With ``stop_on_failure`` a failed test
+    raises ``TablesNotValid``, so that a job that publishes the tables ends there.
+    """
+    read = _tables(spark, folder).get
+    warehouse = warehouse or Warehouse.for_folder(spark, folder)
+    failures = {table: warehouse.overwrite(f"{table}_failures", rows)
+                for table, rows in validation.failures_by_table(tests, read).items()}
+    report = warehouse.overwrite("test_report", validation.test_report(tests, failures, read))
+    failed = [row.test_id for row in report.where(~F.col("passed")).select("test_id").collect()]
+    log.warning("data tests: %s", f"failed {failed}" if failed else "all passed")
+    if failed and stop_on_failure:
+        raise validation.TablesNotValid(", ".join(failed))
+    return report
+
+
 def repair_raw_tables(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Clear duplicate and null keys out of the four raw tables; returns the keys that lost rows.
 
@@ -549,6 +569,15 @@ def filing_text_clean(spark: SparkSession, folder: str) -> DataFrame:
     return filings.filing_text_clean(_current_filings(spark, folder))
 
 
+def filing_sections(spark: SparkSession, folder: str) -> DataFrame:
+    return sections.filing_sections(filing_text_clean(spark, folder))
+
+
+def filing_section_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return sections.filing_section_changes(stage(filing_sections(spark, folder), "filing-sections"),
+                                           _current_filings(spark, folder))
+
+
 def _chunks(spark: SparkSession, folder: str) -> DataFrame:
     return stage(filings.filing_chunks(filing_text_clean(spark, folder)), "filing_chunks")
 
