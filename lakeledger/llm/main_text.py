@@ -2,15 +2,17 @@
 
 Every element is content or not. What it looks like (tag, words in its class, id and
 role, amount of text, share of links) speaks for one or the other, and so does its
-parent: a potential connects each element with the one around it. Messages pass once
-from the leaves up and once from the root down, which gives every element's exact
-probability; text belongs to the element right around it.
+parent: a potential connects each element with the one around it, closer for a paragraph
+or list item than for a box of its own. Messages pass once from the leaves up and once
+from the root down, which gives every element's exact probability; text belongs to the
+element right around it. Text right inside the body counts as an element of its own.
 
 All potentials are counts over labelled pages, with pseudo-counts. ``page_examples``
 has a small labelled set of common layouts; ``fit`` takes any other.
 
 Scripts, styles and other elements that never show are dropped while parsing. A null
-page counts as empty; one without content gives an empty text.
+page counts as empty; one without content gives an empty text. A page without markup is
+all text. Repeated rows each get their text.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 from lakeledger.llm.page_examples import LABELLED_PAGES
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>"
-                   r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+                   r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"(?=[\s/>])|'[^']*'(?=[\s/>])|[\"'])*+)>", re.S)
 ATTRIBUTES = re.compile(r"(?:^|\s)(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 HIDDEN = {"script", "style", "noscript", "template", "svg", "iframe", "head", "title", "textarea", "select", "button",
           "object", "canvas", "annotation", "annotation-xml"}
@@ -45,6 +47,10 @@ INLINE = {"a", "b", "i", "em", "strong", "span", "u", "s", "small", "sub", "sup"
 CLOSED_BY_BLOCK = {"p"}
 SAME_LEVEL = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
               "th": {"td", "th"}, "option": {"option"}}
+#: Elements around the whole page. Text right inside them becomes a ``text`` element.
+FRAMES = {"html", "body"}
+#: Elements that a page is laid out with. Others nearly always belong with what's around them.
+BOXES = {"div", "section", "nav", "aside", "header", "footer", "main", "article", "form", "table", "tbody", "tr", "td"}
 LIMITS = {"ul", "ol", "dl", "table", "body", "html"}
 
 #: Words of class, id and role, and what they say about an element.
@@ -61,6 +67,7 @@ HINTS = {
 HINT = {name: re.compile(words, re.I) for name, words in HINTS.items()}
 #: Features other than hints depend on each other, so each counts for less than it says.
 MUTED = 0.7
+RIGHTS = re.compile(r"©|\bcopyright\b|all rights reserved", re.I)
 MARK = re.compile(r"\bmain-text\b")
 
 
@@ -74,6 +81,7 @@ class Element:
     chars: int = 0
     linked: int = 0
     marks: int = 0
+    rights: bool = False
 
 
 @dataclass(slots=True)
@@ -86,6 +94,12 @@ class Page:
 def parse(source: str) -> Page:
     """Elements and texts of a page. Inline elements belong to the block around them."""
     page, stack, links, hidden, at = Page(), [(0, "html")], 0, 0, 0
+    loose = 0
+
+    def end_block() -> None:
+        nonlocal loose
+        page.pieces.append((-1, ""))
+        loose = 0
 
     def close(position: int) -> None:
         nonlocal links, hidden
@@ -93,20 +107,29 @@ def parse(source: str) -> Page:
             links -= tag == "a"
             hidden -= tag in HIDDEN
             if tag not in INLINE:
-                page.pieces.append((-1, ""))
+                end_block()
         del stack[position:]
 
     def add(text: str) -> None:
-        if hidden or not text or text.isspace():
-            if text and not hidden:
-                page.pieces.append((stack[-1][0], " "))
+        nonlocal loose
+        if hidden or not text:
+            return
+        if text.isspace():
+            page.pieces.append((loose or stack[-1][0], " "))
             return
         text = html.unescape(text)
-        element = page.elements[stack[-1][0]]
+        index = stack[-1][0]
+        if page.elements[index].tag in FRAMES:
+            if not loose:
+                page.elements.append(Element(index, "text"))
+                loose = len(page.elements) - 1
+            index = loose
+        element = page.elements[index]
         element.chars += len(text)
         element.linked += len(text) if links else 0
+        element.rights |= len(text) < 200 and RIGHTS.search(text) is not None
         element.marks += sum(map(text.count, ".,!?"))
-        page.pieces.append((stack[-1][0], text))
+        page.pieces.append((index, text))
 
     while match := TOKEN.search(source, at):
         closing, tag = match[1], (match[2] or "").lower()
@@ -125,7 +148,7 @@ def parse(source: str) -> Page:
         if tag in EMPTY:
             add(" ")
             if tag == "hr":
-                page.pieces.append((-1, ""))
+                end_block()
             continue
         if tag == "html":
             continue
@@ -139,7 +162,7 @@ def parse(source: str) -> Page:
                     break
         index = stack[-1][0]
         if tag not in INLINE:
-            page.pieces.append((-1, ""))
+            end_block()
             words = " ".join(v.strip("\"'") for v in ATTRIBUTES.findall(match[3])) if match[3] else ""
             page.elements.append(Element(index, tag, words))
             index = len(page.elements) - 1
@@ -159,27 +182,36 @@ def looks(element: Element) -> list[str]:
     if element.words:
         out += [f"hint:{name}" for name, words in HINT.items() if words.search(element.words)]
     if element.chars:
-        out.append(f"links:{4 * element.linked // element.chars}")
+        links = f"links:{4 * element.linked // element.chars}"
+        out += [links, f"box:{links}"] if element.tag in BOXES else [links]
+        if element.rights:
+            out.append("rights")
         out.append(f"marks:{min(3, element.marks.bit_length())}")
     return out
 
 
+def bond(page: Page, element: Element) -> str:
+    """Which potential connects an element with its parent."""
+    return "frame" if page.elements[element.parent].tag in FRAMES else "box" if element.tag in BOXES else "flow"
+
+
 class Model:
     """Log potentials: of each feature, and of an element's label given its parent's."""
 
     def __init__(self, pages: list[tuple[Page, list[bool]]]):
         seen = [Counter(), Counter()]
-        labels, pairs = [1, 1], [[1.0, 1.0], [1.0, 1.0]]
+        labels = [1, 1]
+        pairs = {kind: [[1.0, 1.0], [1.0, 1.0]] for kind in ("frame", "box", "flow")}
         for page, truth in pages:
             for element, label in zip(page.elements, truth):
                 labels[label] += 1
                 seen[label].update(looks(element))
                 if element.parent >= 0:
-                    pairs[truth[element.parent]][label] += 1
+                    pairs[bond(page, element)][truth[element.parent]][label] += 1
         names = seen[0].keys() | seen[1].keys()
         share = lambda name, label: (seen[label][name] + 0.3) / (labels[label] + 0.6)
         self.says = {n: (1.0 if n.startswith("hint:") else MUTED) * math.log(share(n, 1) / share(n, 0)) for n in names}
-        self.bonds = [[x / sum(row) for x in row] for row in pairs]
+        self.bonds = {kind: [x / sum(row) for row in rows for x in row] for kind, rows in pairs.items()}
 
     def content(self, page: Page) -> list[float]:
         """Each element's probability of being content: sum-product over the tree.
@@ -187,13 +219,15 @@ class Model:
         Messages are odds of content. Parents come before their children in the list.
         """
         own = [math.exp(max(-30.0, min(30.0, sum(self.says.get(f, 0.0) for f in looks(e))))) for e in page.elements]
-        (nn, ny), (yn, yy) = self.bonds
+        bonds = [self.bonds[bond(page, e)] for e in page.elements]
         up, total = [1.0] * len(own), list(own)
         for i in range(len(own) - 1, 0, -1):
+            nn, ny, yn, yy = bonds[i]
             up[i] = (yn + yy * total[i]) / (nn + ny * total[i])
             parent = page.elements[i].parent
             total[parent] = min(1e60, max(1e-60, total[parent] * up[i]))
         for i in range(1, len(own)):
+            nn, ny, yn, yy = bonds[i]
             rest = total[page.elements[i].parent] / up[i]
             total[i] = min(1e60, max(1e-60, total[i] * (ny + yy * rest) / (nn + yn * rest)))
         return [t / (1 + t) for t in total]

@@ -11,6 +11,8 @@ SENTENCE = "The committee met on Tuesday, and its members agreed on most of the
 ARTICLE = '<h1>Council agrees on the new bridge</h1><p>{0}</p><p>{1}</p><p><b>{2}</b><br><p>{0}</p><h2>What comes next</h2><p>{1}</p>'
 EXTRAS = ('<ul><li>{2}</li><li>Short point</li></ul><blockquote><p>{0}</p></blockquote><pre>make all</pre>'
           '<table><tr><th>Year</th><td>Cost, in millions</td></tr></table><figure><figcaption>The old bridge.</figcaption></figure>')
+POINTERS = ('<ul><li><a href="/r">The report of the committee</a></li><li><a href="/p">All plans</a></li></ul>'
+            '<p><a href="/m">Read the minutes of the meeting</a></p>')
 
 LAYOUTS = (
     '<body><nav><ul>{links}</ul></nav><div class="ad">{2}</div><article class="main-text">{article}<div class="not-text ad">{2}</div><p>{1}</p></article>'
@@ -36,10 +38,22 @@ LAYOUTS = (
     '<p>{0}</p><p>{2}</p></div><div class="site-footer"><p>{2}</p></div></body>',
     '<body><header class="site"><p>{2}</p></header><div class="layout"><div class="column main-text">{article}</div><aside><p>{0}</p>'
     '</aside></div><section id="responses"><h2>Responses</h2><p>{0}</p></section><footer><p>{0}</p></footer></body>',
+    '<body><nav><ul>{links}</ul></nav><article class="main-text">{article}{pointers}<section id="menu"><h2>Menu</h2><p>{0}</p>'
+    '<p>{1}</p></section>{pointers}<p>{0}</p></article><aside><ul>{links}</ul></aside><footer><p>{2}</p></footer></body>',
+    '<body><div class="main-text">{0}<br>{1}</div><div><a href="/">Home</a> <a href="/a">About</a></div></body>',
+    '<body><div><div><a href="/">Home</a> <a href="/a">About</a></div><div class="main-text"><h1>The new bridge</h1><div>{0}</div>'
+    '<div>{1}</div><div>{0}</div>{pointers}</div><div><a href="/i">Imprint</a></div></div></body>',
+    '<body><table><tr><td><a href="/">Home</a> | <a href="/a">About</a></td></tr><tr><td><ul>{links}</ul></td><td '
+    'class="main-text">{article}{pointers}</td></tr><tr><td>Copyright example.com</td></tr></table></body>',
+    '<body><table><tr><td><a href="/">Home</a><br><a href="/a">About</a><br><a href="/b">Sport</a></td><td class="main-text">'
+    '{0}<br>{1}<br>{0}</td></tr></table></body>',
+    '<body><ul>{links}</ul><text class="main-text">{0}<br>{1}</text><footer>{2}</footer></body>',
+    '<body><h1 class="main-text">The new bridge</h1><p class="main-text">{0}</p><p class="main-text">{1}</p></body>',
+    '<text class="main-text">{0}</text>',
 )
 
 LABELLED_PAGES = [
-    layout.format(*texts, links=LINKS, article=ARTICLE.format(*texts), extras=EXTRAS.format(*texts))
+    layout.format(*texts, links=LINKS, article=ARTICLE.format(*texts), extras=EXTRAS.format(*texts), pointers=POINTERS)
     for layout in LAYOUTS
     for texts in (("Yes.", SENTENCE, "Read it."), (SENTENCE, f"{SENTENCE} " * 4, SENTENCE), (f"{SENTENCE} " * 9, SENTENCE, "No."))
 ]
