@@ -127,6 +127,20 @@ def filing_retrieval_topk(chunks: DataFrame, queries: DataFrame, k: int = TOP_K)
     return _rank_top(_scores(cv, query_vectors(queries)), k)
 
 
+def passages_with_figures(found: DataFrame, chunks: DataFrame, filings: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The retrieved chunks ``found`` with their text, filing and the company's latest figures.
+
+    Every passage stays; the figures are null where its filing names no company with a profile.
+    """
+    ticker = F.upper(F.regexp_replace("ticker", r"^\s+|\s+$", "")).alias("ticker")
+    company = profiles.select(F.col("symbol").alias("ticker"), "company_name", "sector", "latest_annual_date", "annual_revenue",
+                              "annual_net_income", "last_trade_date", "last_close")
+    return (found.join(chunks.select("accession_no", "chunk_index", "chunk_text"), ["accession_no", "chunk_index"])
+            .join(filings.select("accession_no", ticker, "form_type", "period_of_report"), "accession_no")
+            .join(company, "ticker", "left")
+            .select(*found.columns, "chunk_text", "ticker", "form_type", "period_of_report", *company.columns[1:]))
+
+
 def approx_filing_retrieval(chunks: DataFrame, queries: DataFrame, k: int = TOP_K,
                             max_chunk_share: float = 0.05, min_pruned_chunks: int = 1000) -> DataFrame:
     """Top-``k`` retrieval that scores only chunks sharing a selective query term when that is safe.

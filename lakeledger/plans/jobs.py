@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lakeledger import schemas
 from lakeledger.operators import (access, approx, filings, fundamentals, history, macro, market, monitoring, quality,
-                                  sections, validation)
+                                  sections, validation, vector_store)
 from lakeledger.operators import responses as R
 from lakeledger.plans.ingest import DEFAULT_RUN_ID, IngestRun, ingest_all_endpoints, parsed_responses, stamp
 from lakeledger.plans.store import TableStore, input_version, stage
@@ -607,6 +607,40 @@ def filing_chunk_embeddings(spark: SparkSession, folder: str, embed: filings.Emb
     return filings.embed_chunks(_chunks(spark, folder), embed)
 
 
+def question_context(spark: SparkSession, folder: str, questions=None) -> DataFrame:
+    """For each question its best filing passages, with the company's figures beside them."""
+    chunks = _chunks(spark, folder)
+    found = stage(filings.filing_retrieval_topk(chunks, _questions(spark, questions)), "found-passages")
+    return filings.passages_with_figures(found, chunks, _current_filings(spark, folder),
+                                         _profiles(LoadedTables(spark, folder)))
+
+
+def refresh_vector_store(spark: SparkSession, folder: str, embed: filings.Embed | None = None,
+                         stored_until: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc),
+                         warehouse: Warehouse | None = None) -> DataFrame:
+    """Bring the table ``filing_vectors`` up to date with the fetched filings; returns the chunks that differed.
+
+    Given a ``warehouse``, its store is refreshed, and one never written starts with the filings fetched before
+    ``stored_until``. Without one, a store in a database of its own starts there on every call. A
+    refresh that was stopped is completed by the next one.
+    """
+    fetches = _tables(spark, folder).sec_filings
+    chunks_of = lambda rows: filings.filing_chunks(filings.filing_text_clean(filings.current_filings(rows)))
+    first = vector_store.new_store(stage(chunks_of(fetches.where(F.col("fetched_at") < F.lit(stored_until))), "stored-chunks"),
+                                   embed)
+    if warehouse:
+        store = warehouse.start("filing_vectors", first)
+    else:
+        warehouse = Warehouse.for_folder(spark, folder, "vectors")
+        store = warehouse.overwrite("filing_vectors", first)
+    changes = stage(vector_store.store_changes(store, chunks_of(fetches)), "vector-changes")
+    if not changes.isEmpty():
+        affected = warehouse.affected("filing_vectors", changes)
+        rows = stage(vector_store.apply_changes(affected, store, changes, embed), "changed-vectors")
+        warehouse.replace("filing_vectors", changes, rows)
+    return changes
+
+
 def filing_financial_tables(spark: SparkSession, folder: str) -> DataFrame:
     return filings.filing_financial_tables(_current_filings(spark, folder))
 

@@ -30,6 +30,7 @@ PARTITIONS: dict[str, str] = {
     "income_statement_raw": "date_format(fiscal_date_ending, 'yyyy')",
     "economic_indicators_raw": "date_format(observation_date, 'yyyy')",
     "sec_filings_raw": "cast(pmod(xxhash64(accession_no), 16) as string)",
+    "filing_vectors": "cast(pmod(xxhash64(accession_no), 64) as string)",
 }
 
 
@@ -141,6 +142,13 @@ class Warehouse:
         self._refresh(table)
         return self.read(table)
 
+    def replace(self, table: str, touched: DataFrame, rows: DataFrame) -> DataFrame:
+        """Put ``rows`` in the place of all partitions that ``touched`` falls into, also where no row is left."""
+        parts = lambda df: {row[0] for row in _split(table, df).select(PARTITION_COLUMN).distinct().collect()}
+        for part in parts(touched) - parts(rows):
+            rows.limit(0).write.mode("overwrite").parquet(f"{self._path(table)}/{PARTITION_COLUMN}={part}")
+        return self.publish(table, rows)
+
     def is_done(self, table: str, work: str) -> bool:
         """True when ``work`` is the last that was completed on the table, so that a run that was stopped can go on."""
         log = f"{table}_log"
