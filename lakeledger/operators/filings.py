@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeledger.functions.text import collapse_space, html_to_text, terms
+from lakeledger.operators.market import normalize_symbol
 
 CHUNK_WORDS = 200
 TOP_K = 10
@@ -132,7 +133,7 @@ def passages_with_figures(found: DataFrame, chunks: DataFrame, filings: DataFram
 
     Every passage stays; the figures are null where its filing names no company with a profile.
     """
-    ticker = F.upper(F.regexp_replace("ticker", r"^\s+|\s+$", "")).alias("ticker")
+    ticker = normalize_symbol(F.col("ticker")).alias("ticker")
     company = profiles.select(F.col("symbol").alias("ticker"), "company_name", "sector", "latest_annual_date", "annual_revenue",
                               "annual_net_income", "last_trade_date", "last_close")
     return (found.join(chunks.select("accession_no", "chunk_index", "chunk_text"), ["accession_no", "chunk_index"])
@@ -237,6 +238,37 @@ def filing_financial_tables(filings: DataFrame) -> DataFrame:
                       "label", amount.cast("decimal(38,6)").alias("amount"))
 
 
+#: The statements that each form reports on.
+REPORTED_IN = {"10-K": "ANNUAL", "10-K/A": "ANNUAL", "10-Q": "QUARTERLY"}
+
+
+def reconcile_filings(statements: DataFrame, filings: DataFrame) -> DataFrame:
+    """Each statement beside the filing for its period, and how far revenue and net income differ.
+
+    The filing is the company's latest fetched one of the matching form and calendar month. Only filings
+    that a statement is paired with have their tables read. Every statement stays, with nulls where there is no filing.
+    """
+    match = ["_ticker", "_month", "report_type"]
+    own = statements.select("ticker", "fiscal_date_ending", "report_type", "total_revenue", "net_income",
+                            normalize_symbol(F.col("ticker")).alias("_ticker"),
+                            F.trunc("fiscal_date_ending", "month").alias("_month"))
+    reported = F.create_map(*[F.lit(x) for pair in REPORTED_IN.items() for x in pair])
+    latest = (filings.where(F.col("form_type").isin(*REPORTED_IN))
+              .select("accession_no", "fetched_at", normalize_symbol(F.col("ticker")).alias("_ticker"),
+                      F.trunc("period_of_report", "month").alias("_month"), reported[F.col("form_type")].alias("report_type"))
+              .groupBy(*match).agg(F.max_by("accession_no", F.struct("fetched_at", "accession_no")).alias("accession_no")))
+    paired = own.join(latest, match, "left")
+    amounts = filing_financial_tables(filings.join(paired.select("accession_no"), "accession_no", "left_semi")).where("amount is not null")
+    first = lambda label: F.min_by("amount", F.when(F.lower("label") == label, F.struct("table_index", "row_index")))
+    figures = amounts.where(F.lower("label").isin("total revenue", "net income")).groupBy("accession_no").agg(
+        first("total revenue").alias("filing_revenue"), first("net income").alias("filing_net_income"))
+    gap = lambda a, b: F.try_subtract(F.col(a), F.col(b)).cast("decimal(38,6)")
+    return paired.join(figures, "accession_no", "left").select(
+        "ticker", "fiscal_date_ending", "report_type", "accession_no",
+        "total_revenue", "filing_revenue", gap("total_revenue", "filing_revenue").alias("revenue_gap"),
+        "net_income", "filing_net_income", gap("net_income", "filing_net_income").alias("net_income_gap"))
+
+
 def filing_refetch_changes(fetches: DataFrame) -> DataFrame:
     """Accessions fetched more than once, and whether the content really changed."""
     repeated = fetches.groupBy("accession_no").count().where(F.col("count") >= 2).select("accession_no")

@@ -645,6 +645,11 @@ def filing_financial_tables(spark: SparkSession, folder: str) -> DataFrame:
     return filings.filing_financial_tables(_current_filings(spark, folder))
 
 
+def reconcile_filings(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored income statements against the figures in the companies' own filings."""
+    return filings.reconcile_filings(stage(LoadedTables(spark, folder).statements, "statements"), _current_filings(spark, folder))
+
+
 def filing_refetch_changes(spark: SparkSession, folder: str) -> DataFrame:
     return filings.filing_refetch_changes(_tables(spark, folder).sec_filings)
 
