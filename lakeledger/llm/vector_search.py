@@ -1,16 +1,24 @@
 """Approximate nearest neighbours by cross-polytope hashing.
 
 A fast pseudo-rotation (random signs and a Hadamard transform, three times over) turns
-every unit vector; the signed axis it then lies closest to is its bucket. Each table has
-its own rotation. A query looks into the buckets of its ``PROBES`` closest axes in every
-table, and what it meets is ranked by the exact inner product of the original vectors.
+every unit vector; the signed axis it then lies closest to is its hash. A bucket is a
+combination of such hashes under several rotations. The number of buckets follows the
+number of vectors, so that a bucket holds about ``BUCKET`` of them however large the table
+is. Every table of buckets has its own rotations.
 
-Buckets with many rows are split into blocks, so no task holds more than a block of
-rows and one of queries. Queries that met fewer than k vectors look into every bucket.
+A query looks into its closest buckets in every table, and what it meets is ranked by the
+exact inner product of the original vectors. How many buckets that takes is measured: the
+true neighbours of at most ``SAMPLE`` queries are found among all vectors, and the fewest
+buckets are taken that hold the ``recall`` asked for of them.
+
+Buckets next to each other travel together as one part, so a query is sent once a part
+and not once a bucket. Parts with many rows are split into blocks, so no task holds more
+than a block of rows and one of queries. Queries that met fewer than k vectors look into
+every bucket.
 
 Vectors that are null, zero, or hold a null or non-finite component take no part. Rows
 that repeat a vec_id count as one vector. A vector is never its own neighbour. Vectors of
-one table must have the same length.
+one table must have the same length. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -26,19 +34,26 @@ from lakeledger.llm.wordhash import column
 from lakeledger.plans.store import stage
 
 TABLES = 6
-PROBES = 14
+BUCKET = 8
 BLOCK = 8192
+SAMPLE = 256
+RECALL = 0.94
 SEED = 20
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def padded(dims: int) -> int:
+    return 1 << max(0, dims - 1).bit_length()
 
-def rotate(vectors: np.ndarray, table: int) -> np.ndarray:
-    """Unit vectors under the pseudo-rotation of ``table``, padded with zeros to a power of two."""
-    size = 1 << max(0, vectors.shape[1] - 1).bit_length()
+
+def rotate(vectors: np.ndarray, table: int, turn: int) -> np.ndarray:
+    """Unit vectors under one pseudo-rotation of ``table``, padded with zeros to a power of two."""
+    size = padded(vectors.shape[1])
     out = np.zeros((len(vectors), size))
     out[:, :vectors.shape[1]] = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    signs = np.random.default_rng([SEED, table]).choice([-1.0, 1.0], (3, size))
-    for turn in range(3):
-        out *= signs[turn]
+    for signs in np.random.default_rng([SEED, table, turn]).choice([-1.0, 1.0], (3, size)):
+        out *= signs
         half = 1
         while half < size:
             pairs = out.reshape(len(out), -1, 2, half)
@@ -48,52 +63,89 @@ def rotate(vectors: np.ndarray, table: int) -> np.ndarray:
     return out
 
 
-def closest_axes(rotated: np.ndarray, count: int) -> np.ndarray:
-    """For each row its ``count`` closest signed axes, closest first: 2 * axis, plus 1 on the negative side."""
-    both = np.stack([rotated, -rotated], 2).reshape(len(rotated), -1)
-    return np.argsort(-both, axis=1, kind="stable")[:, :count]
+def hash_bits(rows: int, dims: int) -> list[int]:
+    """How many bits of the bucket number each rotation gives, for a table of ``rows`` vectors."""
+    bits, most = max(0, (rows // BUCKET).bit_length() - 1), padded(dims).bit_length()
+    turns = -(-bits // most)
+    return [bits // turns + (turn < bits % turns) for turn in range(turns)]
+
+
+def closest_buckets(vectors: np.ndarray, table: int, bits: list[int], count: int) -> np.ndarray:
+    """For each vector its ``count`` closest buckets, closest first.
+
+    A bucket's closeness is the sum over its axes, so the best combinations begin with the
+    best combinations of fewer rotations, and only those are carried on.
+    """
+    buckets, sums = np.zeros((len(vectors), 1), np.int64), np.zeros((len(vectors), 1))
+    for turn, own in enumerate(bits):
+        rotated = rotate(vectors, table, turn)[:, :1 << (own - 1)]
+        axes = np.stack([rotated, -rotated], 2).reshape(len(vectors), -1)
+        sums = (sums[:, :, None] + axes[:, None]).reshape(len(vectors), -1)
+        buckets = ((buckets[:, :, None] << own) + np.arange(1 << own)).reshape(len(vectors), -1)
+        if count < sums.shape[1]:
+            best = np.argpartition(-sums, count - 1, axis=1)[:, :count]
+            sums, buckets = np.take_along_axis(sums, best, 1), np.take_along_axis(buckets, best, 1)
+    return np.take_along_axis(buckets, np.argsort(-sums, axis=1, kind="stable"), 1)
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
-def into_buckets(tables: int, probes: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A batch function: each row with its bucket in every table, queries with ``probes`` buckets (None: all)."""
+def _slices(batches: Batches, rows: int) -> Batches:
+    return (b.slice(at, rows) for b in batches for at in range(0, b.num_rows, rows))
+
+
+def into_parts(tables: int, bits: list[int], count: int, shift: int) -> Callable[[Batches], Batches]:
+    """A batch function: each vector once for each part that holds some of its ``count`` closest buckets."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, 1024) for b in batches for i in range(0, b.num_rows, 1024)):
+    def run(batches: Batches) -> Batches:
+        for batch in _slices(batches, max(1, min(4096, (1 << 21) // (count << max(bits, default=0))))):
             vectors = _matrix(column(batch, "embedding"))
-            asks = column(batch, "asks").to_numpy(zero_copy_only=False)
             for table in range(tables):
-                axes = closest_axes(rotate(vectors, table), probes or 2 * vectors.shape[1] * 2)
-                times = np.where(asks, axes.shape[1], 1)
-                rows = pa.array(np.repeat(np.arange(len(asks)), times))
-                buckets = axes[np.arange(axes.shape[1]) < times[:, None]]
+                buckets = np.sort(closest_buckets(vectors, table, bits, count), axis=1)
+                rows, parts = np.repeat(np.arange(len(buckets)), buckets.shape[1]), (buckets >> shift).ravel()
+                first = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(parts, prepend=-1))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(rows), table, np.int32)), pa.array(buckets.astype(np.int32)),
-                    *(column(batch, c).take(rows) for c in ("asks", "vec_id", "embedding"))],
-                    ["table", "bucket", "asks", "vec_id", "embedding"])
+                    pa.array(np.full(len(first), table, np.int32)), pa.array(parts[first]),
+                    pa.ListArray.from_arrays(pa.array(np.append(first, len(rows)).astype(np.int32)), pa.array(buckets.ravel())),
+                    *(column(batch, c).take(pa.array(rows[first])) for c in ("vec_id", "embedding"))],
+                    ["table", "part", "buckets", "vec_id", "embedding"])
 
     return run
 
 
 def rank_block(k: int) -> Callable[[pa.Table], pa.Table]:
-    """A group function: each query's k best of the block's vectors.
+    """A group function: each query's k best of the vectors in its buckets.
 
-    Products of whole blocks choose, and those near the k-th best are summed again one by
+    Products of whole buckets choose, and those near the k-th best are summed again one by
     one, always in the same order, so that equal vectors tie exactly.
     """
 
     def run(block: pa.Table) -> pa.Table:
         asks = block["asks"].to_numpy()
-        ids, vectors = block["vec_id"].to_numpy(), _matrix(block["embedding"].combine_chunks())
-        queries, q_ids = vectors[asks], ids[asks]
-        ids, vectors = ids[~asks], vectors[~asks]
+        rows, asked = block.filter(pa.array(~asks)), block.filter(pa.array(asks))
+        own = rows["buckets"].combine_chunks().flatten().to_numpy()
+        order = np.argsort(own, kind="stable")
+        ids, vectors = rows["vec_id"].to_numpy()[order], _matrix(rows["embedding"].combine_chunks())[order]
+        buckets, starts = np.unique(own[order], return_index=True)
+        ends = np.append(starts[1:], len(ids))
+        q_ids, queries = asked["vec_id"].to_numpy(), _matrix(asked["embedding"].combine_chunks())
+        lists = asked["buckets"].combine_chunks()
+        looks = np.repeat(np.arange(len(q_ids)), lists.value_lengths().to_numpy())
+        into = np.searchsorted(buckets, lists.flatten().to_numpy())
+        held = np.append(buckets, -1)[into] == lists.flatten().to_numpy()
+        looks, into = looks[held], into[held]
         found: list[list[np.ndarray]] = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]]
-        for at in range(0, len(queries) if len(ids) else 0, 256):
-            scores = queries[at:at + 256] @ vectors.T
-            scores[q_ids[at:at + 256, None] == ids] = -np.inf
+        for at in range(0, len(queries) if len(ids) else 0, 512):
+            scores = np.full((len(queries[at:at + 512]), len(ids)), -np.inf)
+            near = slice(*np.searchsorted(looks, [at, at + 512]))
+            by_bucket = np.argsort(into[near], kind="stable")
+            who, where = looks[near][by_bucket], into[near][by_bucket]
+            for some in np.split(np.arange(len(who)), np.flatnonzero(np.diff(where)) + 1) if len(who) else []:
+                span = slice(starts[where[some[0]]], ends[where[some[0]]])
+                scores[who[some] - at, span] = queries[who[some]] @ vectors[span].T
+            scores[q_ids[at:at + 512, None] == ids] = -np.inf
             place = max(0, len(ids) - k)
             least = np.partition(scores, place, axis=1)[:, place]
             q, v = np.nonzero((scores >= least[:, None] - 1e-9 * (1 + np.abs(least[:, None]))) & (scores > -np.inf))
@@ -108,40 +160,102 @@ def rank_block(k: int) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
-def usable(vectors: DataFrame) -> DataFrame:
+def true_neighbours(q_ids: np.ndarray, queries: np.ndarray, k: int) -> Callable[[Batches], Batches]:
+    """A batch function: the k nearest of a partition's vectors to each of a few queries, with the vectors."""
+
+    def run(batches: Batches) -> Batches:
+        scores, near = np.zeros((len(queries), 0)), np.zeros((len(queries), 0, queries.shape[1]))
+        for batch in _slices(batches, 2048):
+            vectors = _matrix(column(batch, "embedding"))
+            new = queries @ vectors.T
+            new[q_ids[:, None] == column(batch, "vec_id").to_numpy()] = -np.inf
+            best = np.argsort(-new, axis=1)[:, :k]
+            scores = np.hstack([scores, np.take_along_axis(new, best, 1)])
+            near = np.concatenate([near, vectors[best]], axis=1)
+            best = np.argsort(-scores, axis=1)[:, :k]
+            scores, near = np.take_along_axis(scores, best, 1), np.take_along_axis(near, best[:, :, None], 1)
+        query, place = np.nonzero(scores > -np.inf)
+        yield pa.RecordBatch.from_pydict({"query": query, "score": scores[query, place],
+                                          "embedding": list(near[query, place])})
+
+    return run
+
+
+def _best(found: DataFrame, k: int, *keys: str) -> DataFrame:
+    order = Window.partitionBy(*keys).orderBy(F.desc("score"))
+    return found.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= k).drop("_place")
+
+
+def probes_needed(vectors: DataFrame, q_ids: np.ndarray, queries: np.ndarray, k: int, tables: int, bits: list[int],
+                  recall: float) -> int:
+    """The fewest buckets a table in which these queries meet ``recall`` of their true neighbours."""
+    near = vectors.mapInArrow(true_neighbours(q_ids, queries, k), "query long, score double, embedding array<double>")
+    near = _best(near.withColumn("piece", F.spark_partition_id() % 256), k, "query", "piece")
+    pairs = _best(near, k, "query").toArrow()
+    if not len(pairs):
+        return 1
+    asker, met = pairs["query"].to_numpy(), _matrix(pairs["embedding"].combine_chunks())
+    homes = [closest_buckets(met, table, bits, 1) for table in range(tables)]
+    count, every = 16, 1 << sum(bits)
+    while True:
+        places = np.full(len(asker), np.inf)
+        for table, home in enumerate(homes):
+            looked = np.concatenate([closest_buckets(queries[at:at + 16], table, bits, count)
+                                     for at in range(0, len(queries), 16)])
+            for at in range(0, len(asker), 256):
+                same = looked[asker[at:at + 256]] == home[at:at + 256]
+                places[at:at + 256] = np.minimum(places[at:at + 256], np.where(same.any(1), same.argmax(1), np.inf))
+        enough = np.sort(places)[int(np.ceil(recall * len(places))) - 1]
+        if np.isfinite(enough) or count >= every:
+            return min(every, int(enough) + 1)
+        count *= 4
+
+
+def usable(vectors: DataFrame, kind: str) -> DataFrame:
     """(vec_id, embedding) of the vectors that take part, one for each vec_id."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     some = F.exists("embedding", lambda x: x != 0)
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"))
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind).alias("embedding"))
     return rows.where(F.col("vec_id").isNotNull() & finite & some).dropDuplicates(["vec_id"])
 
 
-def _search(vectors: DataFrame, queries: DataFrame, k: int, tables: int, probes: int | None) -> DataFrame:
-    rows = vectors.withColumn("asks", F.lit(False)).union(queries.withColumn("asks", F.lit(True)))
-    placed = stage(rows.mapInArrow(into_buckets(tables, probes), "table int, bucket int, asks boolean, vec_id long, "
-                                                                "embedding array<double>"), "vector-buckets")
+def _search(vectors: DataFrame, queries: DataFrame, kind: str, k: int, tables: int, bits: list[int], probes: int,
+            shift: int) -> DataFrame:
+    shape = f"table int, part long, buckets array<long>, vec_id long, embedding {kind}"
+    rows, asked = (df.mapInArrow(into_parts(tables, bits, count, shift), shape).withColumn("asks", F.lit(asks))
+                   for df, count, asks in ((vectors, 1, False), (queries, probes, True)))
+    placed = stage(rows.union(asked), "vector-buckets")
     blocks = lambda asks: F.greatest(F.lit(1), F.ceil(F.count_if(F.col("asks") == asks) / BLOCK)).cast("int")
-    splits = placed.groupBy("table", "bucket").agg(blocks(True).alias("query_blocks"), blocks(False).alias("row_blocks"))
+    splits = placed.groupBy("table", "part").agg(blocks(True).alias("query_blocks"), blocks(False).alias("row_blocks"))
     own = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
     every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
-    dealt = (placed.join(splits, ["table", "bucket"])
+    dealt = (placed.join(splits, ["table", "part"])
              .withColumn("query_block", F.explode(F.when(F.col("asks"), F.array(own("query_blocks")))
                                                   .otherwise(every("query_blocks"))))
              .withColumn("row_block", F.explode(F.when(F.col("asks"), every("row_blocks"))
                                                 .otherwise(F.array(own("row_blocks"))))))
-    found = dealt.groupBy("table", "bucket", "query_block", "row_block").applyInArrow(
+    found = dealt.groupBy("table", "part", "query_block", "row_block").applyInArrow(
         rank_block(k), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 
 
-def search(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = TABLES, probes: int = PROBES) -> DataFrame:
+def search(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = TABLES, recall: float = RECALL) -> DataFrame:
     """(query_id, rank, vec_id, score): the nearest vectors found for each query, ties to the smaller vec_id."""
-    vectors, queries = usable(vectors), usable(queries)
-    found = stage(_search(vectors, queries, k, tables, probes), "nearest-vectors")
+    floats = all(df.schema["embedding"].dataType.simpleString() == "array<float>" for df in (vectors, queries))
+    kind = "array<float>" if floats else "array<double>"
+    vectors, queries = stage(usable(vectors, kind), "vectors"), stage(usable(queries, kind), "queries")
+    sample = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()
+    rows, dims = vectors.count(), len(sample["embedding"][0]) if len(sample) else 1
+    bits = hash_bits(rows, dims)
+    shift = max(0, sum(bits) - (rows // BLOCK).bit_length())
+    probes = probes_needed(vectors, sample["vec_id"].to_numpy(), _matrix(sample["embedding"].combine_chunks()), k,
+                           tables, bits, recall) if len(sample) else 1
+    found = stage(_search(vectors, queries, kind, k, tables, bits, probes, shift), "nearest-vectors")
     full = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
     short = stage(queries.join(full, "vec_id", "left_anti"), "short-queries")
     if not short.isEmpty():
         asked = short.select(F.col("vec_id").alias("query_id"))
-        found = found.join(asked, "query_id", "left_anti").unionByName(_search(vectors, short, k, 1, None))
+        every = _search(vectors, short, kind, k, 1, [], 1, 0)
+        found = found.join(asked, "query_id", "left_anti").unionByName(every)
     return found.select("query_id", "rank", "vec_id", "score")

@@ -1,0 +1,35 @@
+import numpy as np
+
+from lakeledger.llm.vector_search import hash_bits, probes_needed, search
+
+
+def table(spark, made):
+    return spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(made)], "vec_id long, embedding array<double>")
+
+
+def test_the_share_of_pairs_falls_as_the_table_grows(spark):
+    made = np.random.default_rng(3).normal(size=(12000, 16))
+    made /= np.linalg.norm(made, axis=1, keepdims=True)
+    shares = []
+    for rows in (750, 3000, 12000):
+        bits = hash_bits(rows, 16)
+        assert 8 <= rows / 2 ** sum(bits) < 16
+        probes = probes_needed(table(spark, made[:rows]), np.arange(100), made[:100], 10, 6, bits, 0.94)
+        shares.append(probes / 2 ** sum(bits))
+    assert shares[0] > 1.4 * shares[1] > 1.4 ** 2 * shares[2]
+
+
+def test_one_vector_repeated_by_a_third_of_the_rows(spark):
+    made = np.random.default_rng(4).normal(size=(900, 8))
+    made /= np.linalg.norm(made, axis=1, keepdims=True)
+    made[::3] = made[0]
+    got = search(table(spark, made), table(spark, made).where("vec_id < 3"), k=5).collect()
+    copies = sorted((r["rank"], r["vec_id"]) for r in got if r["query_id"] == 0)
+    assert copies == [(1, 3), (2, 6), (3, 9), (4, 12), (5, 15)]
+    assert len(got) == 15 and all(r["query_id"] != r["vec_id"] for r in got)
+
+
+def test_tables_without_vectors_or_queries(spark):
+    some = table(spark, np.ones((3, 4)))
+    assert search(some, some.limit(0)).count() == 0
+    assert search(some.limit(0), some).count() == 0
