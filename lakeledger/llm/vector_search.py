@@ -89,7 +89,7 @@ def closest_buckets(vectors: np.ndarray, table: int, bits: list[int], count: int
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1 if len(vectors) else 1)
 
 
 def _slices(batches: Batches, rows: int) -> Batches:
@@ -175,8 +175,8 @@ def true_neighbours(q_ids: np.ndarray, queries: np.ndarray, k: int) -> Callable[
             best = np.argsort(-scores, axis=1)[:, :k]
             scores, near = np.take_along_axis(scores, best, 1), np.take_along_axis(near, best[:, :, None], 1)
         query, place = np.nonzero(scores > -np.inf)
-        yield pa.RecordBatch.from_pydict({"query": query, "score": scores[query, place],
-                                          "embedding": list(near[query, place])})
+        yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(scores[query, place]), pa.array(
+            list(near[query, place]), pa.list_(pa.float64()))], ["query", "score", "embedding"])
 
     return run
 
