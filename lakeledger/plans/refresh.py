@@ -87,9 +87,10 @@ def refresh_warehouse(spark: SparkSession, folder: str, run_id: str = DEFAULT_RU
     work = f"{run.key} {input_version(run.tables.sec_filings)}"
     derived = derived_tables(embed)
     for _, table, _, build in derived:
-        if not warehouse.is_done(table, work):
-            warehouse.overwrite(table, build(warehouse))
-            warehouse.mark_done(table, work)
+        with warehouse.changing(table):
+            if not warehouse.is_done(table, work):
+                warehouse.overwrite(table, build(warehouse))
+                warehouse.mark_done(table, work)
     warehouse.overwrite("duplicate_keys", quality.duplicate_sample({t: warehouse.read(t) for t in schemas.TARGET_KEYS}))
 
     raw = [("raw", table, keys) for table, keys in schemas.TARGET_KEYS.items()]
