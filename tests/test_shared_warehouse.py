@@ -9,7 +9,6 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from lakeledger.plans import jobs, store
-from lakeledger.plans.warehouse import Warehouse
 
 from test_repeated_loads import _write
 
@@ -62,3 +61,11 @@ def test_a_lock_is_waited_for_unless_it_was_left(spark, tmp_path):
     os.utime(left, (0, 0))
     hold("c", 0)
     assert order[-1] == "c ends"
+
+
+def test_yearly_change_uses_what_another_session_stored(spark, folder):
+    change = lambda session: {str(r.observation_date): r.yoy_diff for r in jobs.indicator_yoy_change(session, folder).collect()}
+    assert change(spark) == {"2023-01-01": None, "2024-01-01": 10.0}
+    land(folder, 2, {"2024-01-01": 120, "2025-01-01": 150})
+    expected = {"2023-01-01": None, "2024-01-01": 20.0, "2025-01-01": 30.0}
+    assert [change(spark.newSession()), change(spark)] == [expected] * 2
