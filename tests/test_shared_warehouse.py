@@ -69,3 +69,11 @@ def test_yearly_change_uses_what_another_session_stored(spark, folder):
     land(folder, 2, {"2024-01-01": 120, "2025-01-01": 150})
     expected = {"2023-01-01": None, "2024-01-01": 20.0, "2025-01-01": 30.0}
     assert [change(spark.newSession()), change(spark)] == [expected] * 2
+
+
+def test_profiles_count_what_another_session_stored(spark, folder):
+    rows = lambda session: {r.n_rows for r in jobs.data_quality_report(session, folder).collect()
+                            if r.table_name == "economic_indicators_raw"}
+    assert rows(spark) == {2}
+    land(folder, 2, {"2024-01-01": 120, "2025-01-01": 150})
+    assert [rows(spark.newSession()), rows(spark)] == [{3}, {3}]
