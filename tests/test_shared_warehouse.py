@@ -77,3 +77,10 @@ def test_profiles_count_what_another_session_stored(spark, folder):
     assert rows(spark) == {2}
     land(folder, 2, {"2024-01-01": 120, "2025-01-01": 150})
     assert [rows(spark.newSession()), rows(spark)] == [{3}, {3}]
+
+
+def test_yearly_change_can_be_read_after_another_session_stored_more(spark, folder):
+    change = jobs.indicator_yoy_change(spark, folder)
+    land(folder, 2, {"2023-01-01": 90, "2024-01-01": 120})
+    jobs.ingest_economic_indicators(spark.newSession(), folder)
+    assert {str(r.observation_date): r.yoy_diff for r in change.collect()} == {"2023-01-01": None, "2024-01-01": 10.0}
