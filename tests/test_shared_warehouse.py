@@ -84,3 +84,10 @@ def test_yearly_change_can_be_read_after_another_session_stored_more(spark, fold
     land(folder, 2, {"2023-01-01": 90, "2024-01-01": 120})
     jobs.ingest_economic_indicators(spark.newSession(), folder)
     assert {str(r.observation_date): r.yoy_diff for r in change.collect()} == {"2023-01-01": None, "2024-01-01": 10.0}
+
+
+def test_profiles_can_be_read_after_another_session_stored_more(spark, folder):
+    report = jobs.data_quality_report(spark, folder)
+    land(folder, 2, {"2023-01-01": 90, "2024-01-01": 120, "2025-01-01": 150})
+    jobs.ingest_economic_indicators(spark.newSession(), folder)
+    assert {r.n_rows for r in report.collect() if r.table_name == "economic_indicators_raw"} == {2}
