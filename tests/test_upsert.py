@@ -41,3 +41,10 @@ def test_last_wins_equals_applying_in_seq_order(spark):
     for key, seq, value in sorted(rows, key=lambda r: r[1]):
         state[key] = (seq, value)
     assert got == state
+
+
+def test_last_wins_hashes_rows_of_numbers(spark):
+    rows = spark.range(10).selectExpr("id % 3 AS key", "id AS seq", "cast(id AS double) AS value", "date'2024-01-01' AS day")
+    winners = last_wins(rows, ["key"])
+    assert "SortAggregate" not in winners._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.key, r.seq, r.value) for r in winners.collect()) == [(0, 9, 9.0), (1, 7, 7.0), (2, 8, 8.0)]
